@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.operators.quantiles import exact_quantiles
 from sensorium.schema import PREDICTION_CSV_SCHEMA
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -88,28 +89,28 @@ def count_positives(labels: DataFrame) -> DataFrame:
     )
 
 
-def describe_columns(labels: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of numeric columns."""
-    parts = []
-    for name in columns:
-        c = F.col(name).cast("double")
-        parts.append(
-            labels.agg(
-                F.lit(name).alias("column"),
-                F.count(c).alias("count"),
-                F.avg(c).alias("mean"),
-                F.stddev_samp(c).alias("std"),
-                F.min(c).alias("min"),
-                F.percentile(c, 0.25).alias("q25"),
-                F.percentile(c, 0.5).alias("q50"),
-                F.percentile(c, 0.75).alias("q75"),
-                F.max(c).alias("max"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: count, mean, sample std, min, interpolated quartiles and max.
+
+    The columns are unpivoted to (column, value) so that one aggregation
+    serves all of them; quartiles are exact and spread over tasks.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+        ).alias("_r")
+    ).select("_r.column", "_r.value")
+    moments = long.groupBy("column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    quarts = exact_quantiles(long, ["column"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return moments.join(quarts, "column", "left").select(
+        "column", F.col("count").cast("bigint"), "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 def prediction_frame(df: DataFrame) -> DataFrame:

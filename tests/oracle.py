@@ -61,10 +61,13 @@ def compare(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e-9,
     expected = expected[cols] if set(cols) <= set(expected.columns) else expected
     assert list(expected.columns) == cols, f"columns differ: {list(expected.columns)} vs {cols}"
     assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs expected {len(expected)}"
-    dup = got.duplicated(subset=key).sum()
-    assert dup == 0, f"{dup} duplicate keys in Spark result"
-    g = got.sort_values(key, kind="mergesort").reset_index(drop=True)
-    e = expected.sort_values(key, kind="mergesort").reset_index(drop=True)
+    if key:
+        dup = got.duplicated(subset=key).sum()
+        assert dup == 0, f"{dup} duplicate keys in Spark result"
+        g = got.sort_values(key, kind="mergesort").reset_index(drop=True)
+        e = expected.sort_values(key, kind="mergesort").reset_index(drop=True)
+    else:
+        g, e = got.reset_index(drop=True), expected.reset_index(drop=True)
     for k in key:
         ks = [str(x) for x in g[k]]
         ke = [str(x) for x in e[k]]
