@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import metrics as m
+from sensorium.operators.early_stopping import best_iteration, staged_curve
 from sensorium.plans.labels import ingest_labels
 from sensorium.sources import tables
 
@@ -108,3 +109,13 @@ def round_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         m.recall_col(),
         m.precision_col(),
     )
+
+
+def staged_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation L1, L2 and log loss of the tree branch after each number of trees."""
+    return staged_curve(tables.staged_scores(spark, base_dir), ingest_labels(spark, base_dir))
+
+
+def select_best_iteration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each round's tree count by early stopping on validation L1 and L2, patience 30."""
+    return best_iteration(staged_validation_curve(spark, base_dir))

@@ -75,3 +75,28 @@ ROUND_VALIDATION_REPORT_SQL = (
     "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision "
     "FROM g LEFT JOIN pairs USING (branch, round)"
 )
+
+_CURVE = (
+    f"WITH {clean_labels_cte()}, curve AS (SELECT round, iteration, count(*) AS n, avg(abs(score - label)) AS l1, "
+    "avg((score - label) * (score - label)) AS l2, "
+    "-avg(label * ln(least(greatest(score, 1e-7), 1 - 1e-7)) + (1 - label) * ln(1 - least(greatest(score, 1e-7), 1 - 1e-7))) "
+    "AS log_loss FROM staged_scores JOIN clean_labels USING (series_id) GROUP BY 1, 2) "
+)
+
+STAGED_VALIDATION_CURVE_SQL = _CURVE + "SELECT * FROM curve"
+
+# Brute force: the best iteration as of m is the earliest j <= m holding the
+# lowest value among iterations <= m.
+SELECT_BEST_ITERATION_SQL = (
+    _CURVE
+    + ", walk AS (SELECT a.round, a.iteration, "
+    "(SELECT min(b.iteration) FROM curve b WHERE b.round = a.round AND b.iteration <= a.iteration AND b.l1 = "
+    "(SELECT min(c.l1) FROM curve c WHERE c.round = a.round AND c.iteration <= a.iteration)) AS best_l1, "
+    "(SELECT min(b.iteration) FROM curve b WHERE b.round = a.round AND b.iteration <= a.iteration AND b.l2 = "
+    "(SELECT min(c.l2) FROM curve c WHERE c.round = a.round AND c.iteration <= a.iteration)) AS best_l2 "
+    "FROM curve a), "
+    "t AS (SELECT *, iteration - best_l1 >= 30 AS t1, iteration - best_l2 >= 30 AS t2 FROM walk), "
+    "s AS (SELECT round, coalesce(min(iteration) FILTER (WHERE t1 OR t2), max(iteration)) AS stop FROM t GROUP BY 1) "
+    "SELECT t.round, t.best_l1, t.best_l2, s.stop, CASE WHEN t2 AND NOT t1 THEN best_l2 ELSE best_l1 END AS chosen "
+    "FROM t JOIN s ON t.round = s.round AND t.iteration = s.stop"
+)
