@@ -34,7 +34,7 @@ def describe_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def labels_without_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trusted labels whose series never arrived in the training steps."""
     clean = ingest_labels(spark, base_dir)
-    ids = tables.train_steps(spark, base_dir).select("series_id")
+    ids = tables.train_steps(spark, base_dir).select("series_id").distinct()
     return clean.join(ids, "series_id", "left_anti")
 
 
