@@ -1,0 +1,615 @@
+"""Training the convolution + bidirectional LSTM network on Spark.
+
+The network is the one ``operators.network`` scores: batch norm, width-1 and
+width-2 sigmoid filter banks, batch norm, a bidirectional LSTM of 32 units
+each way, maximum over time, a ReLU layer of 16 with dropout and a sigmoid
+output.  It is trained with binary cross-entropy (balanced class weights),
+L2 penalties on the filter and dense kernels, and Adam.
+
+Training is data-parallel with periodic model averaging (iterative parameter
+mixing, McDonald, Hall and Mann 2010; "local SGD"):
+
+* the training rows of every round are cut into shards of at most
+  ``rows_per_shard`` series by a seeded hash, so a shard's size is bounded
+  whatever the data size, and the shard count grows with the data;
+* one epoch is one Spark job: every task runs mini-batch Adam over its
+  shard(s), starting from its round's current state, and returns its new
+  state as one vector;
+* Spark averages the state vectors per round, weighted by shard rows
+  (``Summarizer``, with map-side partial aggregation), so the driver only
+  ever receives one fixed-size vector per round;
+* a second job scores the held-out rows with the averaged weights (inference
+  mode) and sums their loss per round; plateau learning-rate reduction and
+  early stopping act on that loss, per round, as the training monitor does.
+
+With one shard per round (up to ``rows_per_shard`` training series) this is
+plain sequential mini-batch Adam.  All rounds train in the same jobs.  The
+arithmetic is batched NumPy; weights come out in the stored-weights layout
+(``round, tensor, dims, vals``), so ``network.score_matrices`` scores them.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorium.functions.keys import seeded_key
+from sensorium.operators.network import ARCHITECTURE, BN_EPS, UNITS, Weights, batch_norm, conv_responses, forward
+from sensorium.schema import SEQ_LENGTH
+from sensorium.session import cut_lineage
+
+log = logging.getLogger(__name__)
+
+# Tensors learnt by gradient descent, and the batch-norm moving statistics.
+TRAINABLE: list[str] = [n for n in ARCHITECTURE if not n.endswith((".mean", ".var"))]
+MOVING: list[str] = [n for n in ARCHITECTURE if n.endswith((".mean", ".var"))]
+# Kernels carrying the L2 penalty.
+REGULARIZED: tuple[str, ...] = ("conv1.kernel", "conv2.kernel", "dense1.kernel", "dense2.kernel")
+
+
+@dataclass
+class RecurrentSettings:
+    max_epochs: int = 100
+    batch_size: int = 128
+    learning_rate: float = 0.001
+    decay: float = 1e-8
+    beta1: float = 0.9
+    beta2: float = 0.999
+    epsilon: float = 1e-7
+    l2: float = 0.0005
+    dropout: float = 0.5
+    # Inference statistics of the batch norms: population statistics of the
+    # training rows under each epoch's final weights (True), or running
+    # averages of batch statistics with ``bn_momentum`` (False).
+    population_stats: bool = True
+    bn_momentum: float = 0.99
+    patience: int = 5
+    plateau_factor: float = 0.1
+    plateau_min_delta: float = 1e-4
+    class_weighted: bool = True
+    rows_per_shard: int = 2048
+    # Inputs are clipped to this magnitude while training, so squares of
+    # clamped infinities stay finite inside the batch statistics.
+    input_bound: float = 1e150
+    seed: int = 42
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def _glorot(rng: np.random.Generator, shape: tuple[int, ...], fan_in: int, fan_out: int) -> np.ndarray:
+    limit = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=shape)
+
+
+def _orthogonal(rng: np.random.Generator, rows: int, cols: int) -> np.ndarray:
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if rows >= cols else q.T
+
+
+def init_weights(seed: int, rnd: int) -> Weights:
+    """Seeded initial weights: Glorot-uniform kernels, orthogonal recurrent
+    matrices, zero biases except a forget-gate bias of 1, unit batch-norm scales."""
+    rng = np.random.default_rng([seed, rnd, 7])
+    w: Weights = {}
+    for bn, width in (("bn1", 40), ("bn2", 128)):
+        w[f"{bn}.gamma"], w[f"{bn}.beta"] = np.ones(width), np.zeros(width)
+        w[f"{bn}.mean"], w[f"{bn}.var"] = np.zeros(width), np.ones(width)
+    w["conv1.kernel"] = _glorot(rng, (1, 40, 64), 40, 64)
+    w["conv1.bias"] = np.zeros(64)
+    w["conv2.kernel"] = _glorot(rng, (2, 40, 64), 80, 128)
+    w["conv2.bias"] = np.zeros(64)
+    for d in ("lstm_fwd", "lstm_bwd"):
+        w[f"{d}.kernel"] = _glorot(rng, (128, 4 * UNITS), 128, 4 * UNITS)
+        w[f"{d}.recurrent"] = _orthogonal(rng, UNITS, 4 * UNITS)
+        bias = np.zeros(4 * UNITS)
+        bias[UNITS : 2 * UNITS] = 1.0
+        w[f"{d}.bias"] = bias
+    w["dense1.kernel"] = _glorot(rng, (64, 16), 64, 16)
+    w["dense1.bias"] = np.zeros(16)
+    w["dense2.kernel"] = _glorot(rng, (16, 1), 16, 1)
+    w["dense2.bias"] = np.zeros(1)
+    return w
+
+
+# --- forward and backward of one mini-batch ------------------------------------------
+
+
+def _bn_train(x: np.ndarray, gamma: np.ndarray, beta: np.ndarray):
+    """Batch norm with the batch's own statistics over all but the last axis."""
+    axes = tuple(range(x.ndim - 1))
+    mu = x.mean(axis=axes)
+    d = x - mu
+    var = (d * d).mean(axis=axes)
+    inv = 1.0 / np.sqrt(var + BN_EPS)
+    xhat = d * inv
+    return gamma * xhat + beta, (xhat, inv), mu, var
+
+
+def _bn_back(dy: np.ndarray, cache, gamma: np.ndarray, need_dx: bool = True):
+    xhat, inv = cache
+    axes = tuple(range(dy.ndim - 1))
+    n = dy.size // dy.shape[-1]
+    dgamma = (dy * xhat).sum(axis=axes)
+    dbeta = dy.sum(axis=axes)
+    if not need_dx:
+        return None, dgamma, dbeta
+    dxhat = dy * gamma
+    dx = (inv / n) * (n * dxhat - dxhat.sum(axis=axes) - xhat * (dxhat * xhat).sum(axis=axes))
+    return dx, dgamma, dbeta
+
+
+def _lstm_train(g: np.ndarray, w: Weights, prefix: str, reverse: bool):
+    kernel, rec, bias = w[f"{prefix}.kernel"], w[f"{prefix}.recurrent"], w[f"{prefix}.bias"]
+    b, steps, _ = g.shape
+    zx = g @ kernel + bias
+    gates = np.empty((steps, b, 4 * UNITS))
+    cells = np.empty((steps, b, UNITS))
+    outs = np.empty((b, steps, UNITS))
+    h = np.zeros((b, UNITS))
+    c = np.zeros((b, UNITS))
+    order = range(steps - 1, -1, -1) if reverse else range(steps)
+    for t in order:
+        z = zx[:, t, :] + h @ rec
+        gt = gates[t]
+        gt[:, : 2 * UNITS] = _sigmoid(z[:, : 2 * UNITS])
+        gt[:, 2 * UNITS : 3 * UNITS] = np.tanh(z[:, 2 * UNITS : 3 * UNITS])
+        gt[:, 3 * UNITS :] = _sigmoid(z[:, 3 * UNITS :])
+        c = gt[:, UNITS : 2 * UNITS] * c + gt[:, :UNITS] * gt[:, 2 * UNITS : 3 * UNITS]
+        cells[t] = c
+        h = gt[:, 3 * UNITS :] * np.tanh(c)
+        outs[:, t, :] = h
+    return outs, (gates, cells, list(order))
+
+
+def _lstm_back(dout: np.ndarray, g: np.ndarray, outs: np.ndarray, cache, w: Weights, prefix: str):
+    kernel, rec = w[f"{prefix}.kernel"], w[f"{prefix}.recurrent"]
+    gates, cells, order = cache
+    b, steps, _ = g.shape
+    dzx = np.empty((b, steps, 4 * UNITS))
+    drec = np.zeros_like(rec)
+    dh_next = np.zeros((b, UNITS))
+    dc_next = np.zeros((b, UNITS))
+    zeros = np.zeros((b, UNITS))
+    for k in range(len(order) - 1, -1, -1):
+        t = order[k]
+        gt = gates[t]
+        i, f, cc, o = gt[:, :UNITS], gt[:, UNITS : 2 * UNITS], gt[:, 2 * UNITS : 3 * UNITS], gt[:, 3 * UNITS :]
+        tc = np.tanh(cells[t])
+        c_prev = cells[order[k - 1]] if k > 0 else zeros
+        h_prev = outs[:, order[k - 1], :] if k > 0 else zeros
+        dh = dout[:, t, :] + dh_next
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = dzx[:, t, :]
+        dz[:, :UNITS] = dc * cc * i * (1.0 - i)
+        dz[:, UNITS : 2 * UNITS] = dc * c_prev * f * (1.0 - f)
+        dz[:, 2 * UNITS : 3 * UNITS] = dc * i * (1.0 - cc * cc)
+        dz[:, 3 * UNITS :] = dh * tc * o * (1.0 - o)
+        drec += h_prev.T @ dz
+        dh_next = dz @ rec.T
+        dc_next = dc * f
+    flat = dzx.reshape(-1, 4 * UNITS)
+    dkernel = g.reshape(-1, g.shape[-1]).T @ flat
+    dbias = flat.sum(axis=0)
+    dg = dzx @ kernel.T
+    return dg, {f"{prefix}.kernel": dkernel, f"{prefix}.recurrent": drec, f"{prefix}.bias": dbias}
+
+
+def _max_back(dm: np.ndarray, outs: np.ndarray) -> np.ndarray:
+    idx = outs.argmax(axis=1)
+    dout = np.zeros_like(outs)
+    np.put_along_axis(dout, idx[:, None, :], dm[:, None, :], axis=1)
+    return dout
+
+
+def loss_and_grads(
+    w: Weights,
+    x: np.ndarray,
+    y: np.ndarray,
+    sample_weight: np.ndarray,
+    keep: np.ndarray,
+    dropout: float,
+    l2: float,
+):
+    """Loss, gradients of the trainable tensors and the batch-norm batch moments.
+
+    ``keep`` is the dropout mask of the dense layer (batch, 16); the loss is
+    the weighted mean cross-entropy over the batch plus the L2 penalties.
+    """
+    b = x.shape[0]
+    a, bn1_cache, mu1, var1 = _bn_train(x, w["bn1.gamma"], w["bn1.beta"])
+    a_next = np.concatenate([a[:, 1:, :], np.zeros_like(a[:, :1, :])], axis=1)
+    u = _sigmoid(a @ w["conv1.kernel"][0] + w["conv1.bias"])
+    v = _sigmoid(a @ w["conv2.kernel"][0] + a_next @ w["conv2.kernel"][1] + w["conv2.bias"])
+    h = np.concatenate([u, v], axis=-1)
+    g, bn2_cache, mu2, var2 = _bn_train(h, w["bn2.gamma"], w["bn2.beta"])
+    out_f, cache_f = _lstm_train(g, w, "lstm_fwd", False)
+    out_b, cache_b = _lstm_train(g, w, "lstm_bwd", True)
+    m = np.concatenate([out_f.max(axis=1), out_b.max(axis=1)], axis=1)
+    z1 = m @ w["dense1.kernel"] + w["dense1.bias"]
+    scale = keep / (1.0 - dropout) if dropout > 0 else keep
+    r = np.maximum(z1, 0.0) * scale
+    logit = (r @ w["dense2.kernel"] + w["dense2.bias"])[:, 0]
+    p = _sigmoid(logit)
+    pc = np.clip(p, 1e-7, 1 - 1e-7)
+    ce = -(y * np.log(pc) + (1 - y) * np.log(1 - pc))
+    loss = float((sample_weight * ce).sum() / b) + l2 * sum(float((w[k] ** 2).sum()) for k in REGULARIZED)
+
+    grads: Weights = {}
+    dlogit = (sample_weight * (p - y) / b)[:, None]
+    grads["dense2.kernel"] = r.T @ dlogit
+    grads["dense2.bias"] = dlogit.sum(axis=0)
+    dz1 = (dlogit @ w["dense2.kernel"].T) * scale * (z1 > 0)
+    grads["dense1.kernel"] = m.T @ dz1
+    grads["dense1.bias"] = dz1.sum(axis=0)
+    dm = dz1 @ w["dense1.kernel"].T
+    dg_f, gf = _lstm_back(_max_back(dm[:, :UNITS], out_f), g, out_f, cache_f, w, "lstm_fwd")
+    dg_b, gb = _lstm_back(_max_back(dm[:, UNITS:], out_b), g, out_b, cache_b, w, "lstm_bwd")
+    grads.update(gf)
+    grads.update(gb)
+    dh, grads["bn2.gamma"], grads["bn2.beta"] = _bn_back(dg_f + dg_b, bn2_cache, w["bn2.gamma"])
+    dzu = dh[..., :64] * u * (1.0 - u)
+    dzv = dh[..., 64:] * v * (1.0 - v)
+    a2, an2 = a.reshape(-1, a.shape[-1]), a_next.reshape(-1, a.shape[-1])
+    zu2, zv2 = dzu.reshape(-1, 64), dzv.reshape(-1, 64)
+    grads["conv1.kernel"] = (a2.T @ zu2)[None]
+    grads["conv1.bias"] = zu2.sum(axis=0)
+    grads["conv2.kernel"] = np.stack([a2.T @ zv2, an2.T @ zv2])
+    grads["conv2.bias"] = zv2.sum(axis=0)
+    da = dzu @ w["conv1.kernel"][0].T + dzv @ w["conv2.kernel"][0].T
+    da[:, 1:, :] += (dzv @ w["conv2.kernel"][1].T)[:, :-1, :]
+    _, grads["bn1.gamma"], grads["bn1.beta"] = _bn_back(da, bn1_cache, w["bn1.gamma"], need_dx=False)
+    for k in REGULARIZED:
+        grads[k] = grads[k] + 2.0 * l2 * w[k]
+    n_pos = x.shape[0] * x.shape[1]
+    moments = {"bn1": (mu1, var1, n_pos), "bn2": (mu2, var2, n_pos)}
+    return loss, grads, moments
+
+
+# --- optimiser state and one epoch over a shard ------------------------------------------
+
+
+@dataclass
+class TrainState:
+    """Weights, Adam moments and step count of one round."""
+
+    weights: Weights
+    m: Weights
+    v: Weights
+    step: float
+    lr: float
+
+    @staticmethod
+    def fresh(weights: Weights, lr: float) -> TrainState:
+        zeros = {k: np.zeros_like(weights[k]) for k in TRAINABLE}
+        return TrainState(weights, zeros, {k: z.copy() for k, z in zeros.items()}, 0.0, lr)
+
+    def to_vector(self) -> np.ndarray:
+        parts = [self.weights[k].ravel() for k in TRAINABLE]
+        parts += [self.weights[k].ravel() for k in MOVING]
+        parts += [self.m[k].ravel() for k in TRAINABLE] + [self.v[k].ravel() for k in TRAINABLE]
+        return np.concatenate(parts + [np.array([self.step])])
+
+    @staticmethod
+    def from_vector(vec: np.ndarray, lr: float) -> TrainState:
+        pos = 0
+
+        def take(names: list[str]) -> Weights:
+            nonlocal pos
+            out = {}
+            for k in names:
+                size = int(np.prod(ARCHITECTURE[k]))
+                out[k] = np.asarray(vec[pos : pos + size], dtype=np.float64).reshape(ARCHITECTURE[k])
+                pos += size
+            return out
+
+        weights = take(TRAINABLE)
+        weights.update(take(MOVING))
+        m = take(TRAINABLE)
+        v = take(TRAINABLE)
+        return TrainState(weights, m, v, float(vec[pos]), lr)
+
+
+def state_size() -> int:
+    trainable = sum(int(np.prod(ARCHITECTURE[k])) for k in TRAINABLE)
+    moving = sum(int(np.prod(ARCHITECTURE[k])) for k in MOVING)
+    return 3 * trainable + moving + 1
+
+
+def adam_update(state: TrainState, grads: Weights, s: RecurrentSettings) -> None:
+    state.step += 1.0
+    lr = state.lr / (1.0 + s.decay * state.step)
+    lr_t = lr * np.sqrt(1.0 - s.beta2**state.step) / (1.0 - s.beta1**state.step)
+    for k in TRAINABLE:
+        gk = grads[k]
+        state.m[k] = s.beta1 * state.m[k] + (1.0 - s.beta1) * gk
+        state.v[k] = s.beta2 * state.v[k] + (1.0 - s.beta2) * gk * gk
+        state.weights[k] = state.weights[k] - lr_t * state.m[k] / (np.sqrt(state.v[k]) + s.epsilon)
+
+
+def _update_moving(w: Weights, moments, momentum: float) -> None:
+    for bn, (mu, var, n) in moments.items():
+        unbiased = var * n / max(n - 1, 1)
+        w[f"{bn}.mean"] = momentum * w[f"{bn}.mean"] + (1.0 - momentum) * mu
+        w[f"{bn}.var"] = momentum * w[f"{bn}.var"] + (1.0 - momentum) * unbiased
+
+
+def _combine(acc, chunk: np.ndarray):
+    """Merge (n, mean, M2) per last-axis column with a chunk of rows (Chan et al.)."""
+    flat = chunk.reshape(-1, chunk.shape[-1])
+    n_b = flat.shape[0]
+    mean_b = flat.mean(axis=0)
+    m2_b = ((flat - mean_b) ** 2).sum(axis=0)
+    if acc is None:
+        return n_b, mean_b, m2_b
+    n_a, mean_a, m2_a = acc
+    n = n_a + n_b
+    delta = mean_b - mean_a
+    return n, mean_a + delta * (n_b / n), m2_a + m2_b + delta * delta * (n_a * n_b / n)
+
+
+def population_statistics(w: Weights, x: np.ndarray, chunk: int = 128) -> None:
+    """Set both batch norms' inference statistics to the population mean and
+    unbiased variance of their inputs over ``x`` (already clipped), layer by
+    layer as in Ioffe and Szegedy (2015), Algorithm 2.  Works in chunks, so
+    memory stays at one chunk of filter responses."""
+    acc = None
+    for lo in range(0, len(x), chunk):
+        acc = _combine(acc, x[lo : lo + chunk])
+    n, mean, m2 = acc
+    w["bn1.mean"], w["bn1.var"] = mean, m2 / max(n - 1, 1)
+    acc = None
+    for lo in range(0, len(x), chunk):
+        a = batch_norm(x[lo : lo + chunk], w, "bn1")
+        a_next = np.concatenate([a[:, 1:, :], np.zeros_like(a[:, :1, :])], axis=1)
+        acc = _combine(acc, conv_responses(a, a_next, w))
+    n, mean, m2 = acc
+    w["bn2.mean"], w["bn2.var"] = mean, m2 / max(n - 1, 1)
+
+
+def class_weights(y: np.ndarray) -> tuple[float, float]:
+    """Balanced weights ``n / (2 n_c)`` of classes 0 and 1 (1.0 for an absent class)."""
+    n = len(y)
+    n1 = float(y.sum())
+    n0 = n - n1
+    return (n / (2 * n0) if n0 else 1.0, n / (2 * n1) if n1 else 1.0)
+
+
+def train_epoch(
+    state: TrainState,
+    x: np.ndarray,
+    y: np.ndarray,
+    weights01: tuple[float, float],
+    s: RecurrentSettings,
+    rng: np.random.Generator,
+) -> tuple[float, int]:
+    """One pass of mini-batch Adam over ``x`` in its given order; returns (loss sum, batches)."""
+    x = np.clip(x, -s.input_bound, s.input_bound)
+    sw_all = np.where(y == 1, weights01[1], weights01[0]) if s.class_weighted else np.ones(len(y))
+    total, batches = 0.0, 0
+    for lo in range(0, len(y), s.batch_size):
+        xb, yb, sb = x[lo : lo + s.batch_size], y[lo : lo + s.batch_size], sw_all[lo : lo + s.batch_size]
+        keep = (rng.random((len(yb), 16)) >= s.dropout).astype(np.float64)
+        loss, grads, moments = loss_and_grads(state.weights, xb, yb, sb, keep, s.dropout, s.l2)
+        adam_update(state, grads, s)
+        if not s.population_stats:
+            _update_moving(state.weights, moments, s.bn_momentum)
+        total += loss
+        batches += 1
+    if s.population_stats and len(y):
+        population_statistics(state.weights, x, s.batch_size)
+    return total, batches
+
+
+def predict(w: Weights, x: np.ndarray, s: RecurrentSettings) -> np.ndarray:
+    """Probabilities in inference mode (moving statistics, no dropout), inputs clipped as in training."""
+    return forward(np.clip(x, -s.input_bound, s.input_bound), w)
+
+
+def l2_penalty(w: Weights, l2: float) -> float:
+    return l2 * sum(float((w[k] ** 2).sum()) for k in REGULARIZED)
+
+
+# --- Spark: shards, epochs, averaging and the training monitor ---------------------------
+
+
+@dataclass
+class Monitor:
+    """Plateau learning-rate reduction and early stopping on the held-out loss of one round."""
+
+    settings: RecurrentSettings
+    best_stop: float = math.inf
+    wait_stop: int = 0
+    best_plateau: float = math.inf
+    wait_plateau: int = 0
+    stopped: bool = False
+
+    def update(self, state: TrainState, train_loss: float, val_loss: float) -> None:
+        s = self.settings
+        if not math.isfinite(train_loss):
+            self.stopped = True
+            return
+        if val_loss < self.best_plateau - s.plateau_min_delta:
+            self.best_plateau, self.wait_plateau = val_loss, 0
+        else:
+            self.wait_plateau += 1
+            if self.wait_plateau >= s.patience:
+                state.lr *= s.plateau_factor
+                self.wait_plateau = 0
+        if val_loss < self.best_stop:
+            self.best_stop, self.wait_stop = val_loss, 0
+        else:
+            self.wait_stop += 1
+            if self.wait_stop >= s.patience:
+                self.stopped = True
+
+
+def _matrices(table: pa.Table, steps: int = SEQ_LENGTH) -> np.ndarray:
+    n = table.num_rows
+    x = table.column("x").combine_chunks().flatten().flatten().to_numpy(zero_copy_only=False)
+    return x.reshape(n, steps, -1)
+
+
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).to_numpy()
+
+
+def _epoch_job(train: DataFrame, payload, weights01: dict[int, tuple[float, float]], epoch: int, s: RecurrentSettings) -> DataFrame:
+    """One training pass of every active round; (round, n, loss, batches, state) per shard."""
+    shipped = train.sparkSession.sparkContext.broadcast(payload)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [b for b in batches if b.num_rows]
+        if not got:
+            return
+        table = pa.Table.from_batches(got)
+        rounds, shards = _column(table, "round"), _column(table, "shard")
+        ids, labels = _column(table, "series_id"), _column(table, "label").astype(np.float64)
+        x_all = _matrices(table)
+        states = shipped.value
+        for rnd, shard in sorted({(int(r), int(k)) for r, k in zip(rounds, shards)}):
+            if rnd not in states:
+                continue
+            sel = np.flatnonzero((rounds == rnd) & (shards == shard))
+            sel = sel[np.argsort(ids[sel], kind="stable")]
+            sel = sel[np.random.default_rng([s.seed, rnd, shard]).permutation(len(sel))]
+            vec, lr = states[rnd]
+            state = TrainState.from_vector(vec, lr)
+            rng = np.random.default_rng([s.seed, rnd, shard, epoch])
+            loss, nb = train_epoch(state, x_all[sel], labels[sel], weights01[rnd], s, rng)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([rnd], pa.int32()),
+                    pa.array([len(sel)], pa.int64()),
+                    pa.array([loss], pa.float64()),
+                    pa.array([nb], pa.int64()),
+                    pa.array([state.to_vector()], pa.list_(pa.float64())),
+                ],
+                names=["round", "n", "loss", "batches", "state"],
+            )
+
+    return train.mapInArrow(run, "round int, n bigint, loss double, batches bigint, state array<double>")
+
+
+def score_held_out(val: DataFrame, weights: dict[int, Weights], s: RecurrentSettings) -> DataFrame:
+    """(round, series_id, label, score) of held-out rows under their round's weights."""
+    shipped = val.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ws = shipped.value
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([b])
+            rounds = _column(table, "round")
+            x_all = _matrices(table)
+            for rnd in np.unique(rounds):
+                if int(rnd) not in ws:
+                    continue
+                sel = np.flatnonzero(rounds == rnd)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(sel), rnd, dtype=np.int32)),
+                        pa.array(_column(table, "series_id")[sel]),
+                        pa.array(_column(table, "label")[sel].astype(np.int32)),
+                        pa.array(predict(ws[int(rnd)], x_all[sel], s)),
+                    ],
+                    names=["round", "series_id", "label", "score"],
+                )
+
+    return val.mapInArrow(run, "round int, series_id bigint, label int, score double")
+
+
+def _held_out_losses(scored: DataFrame) -> dict[int, float]:
+    p = F.least(F.greatest(F.col("score"), F.lit(1e-7)), F.lit(1 - 1e-7))
+    y = F.col("label").cast("double")
+    rows = scored.groupBy("round").agg((-F.avg(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("loss")).collect()
+    return {int(r["round"]): float("nan") if r["loss"] is None else float(r["loss"]) for r in rows}
+
+
+def fit_recurrent_rounds(
+    tensors: DataFrame, s: RecurrentSettings | None = None
+) -> tuple[dict[int, Weights], list[dict], DataFrame]:
+    """Train one network per round on its ``is_val = false`` rows; stop on the held-out loss.
+
+    ``tensors`` holds (round, series_id, label, is_val, x 120 x 40).  Returns
+    the final weights per round (stored-weights tensors), the per-epoch
+    history (round, epoch, train_loss, val_loss, lr, seconds) and the held-out
+    rows scored by the final weights (round, series_id, label, score).
+    """
+    s = s or RecurrentSettings()
+    spark = tensors.sparkSession
+    train = tensors.filter(~F.col("is_val")).select("round", "series_id", "label", "x")
+    sizes = {
+        int(r["round"]): (int(r["n"]), int(r["p"]))
+        for r in train.groupBy("round").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).collect()
+    }
+    if not sizes:
+        raise ValueError("no training rows")
+    shards = {r: max(1, math.ceil(n / s.rows_per_shard)) for r, (n, _) in sizes.items()}
+    weights01 = {r: class_weights(np.r_[np.ones(p), np.zeros(n - p)]) for r, (n, p) in sizes.items()}
+    shard_count = F.create_map(*[v for r, k in sorted(shards.items()) for v in (F.lit(r), F.lit(k))])
+    train = train.withColumn(
+        "shard", F.pmod(seeded_key(s.seed, "shard", "round", "series_id"), F.element_at(shard_count, F.col("round"))).cast("int")
+    )
+    parts = sum(shards.values())
+    train = cut_lineage(train.repartition(parts, "round", "shard")).persist()
+    val = tensors.filter(F.col("is_val")).select("round", "series_id", "label", "x")
+    val = cut_lineage(val.repartition(parts, "round", "series_id")).persist()
+
+    states = {r: TrainState.fresh(init_weights(s.seed, r), s.learning_rate) for r in sizes}
+    monitors = {r: Monitor(s) for r in sizes}
+    history: list[dict] = []
+    for epoch in range(s.max_epochs):
+        started = time.monotonic()
+        active = sorted(r for r, mon in monitors.items() if not mon.stopped)
+        if not active:
+            break
+        payload = {r: (states[r].to_vector(), states[r].lr) for r in active}
+        per_shard = _epoch_job(train.filter(F.col("round").isin(active)), payload, weights01, epoch, s)
+        averaged = per_shard.groupBy("round").agg(
+            Summarizer.mean(array_to_vector("state"), F.col("n").cast("double")).alias("state"),
+            F.sum("loss").alias("loss"),
+            F.sum("batches").alias("batches"),
+        ).collect()
+        train_loss = {}
+        for row in averaged:
+            r = int(row["round"])
+            states[r] = TrainState.from_vector(row["state"].toArray(), states[r].lr)
+            train_loss[r] = float(row["loss"]) / max(1, int(row["batches"]))
+        losses = _held_out_losses(score_held_out(val.filter(F.col("round").isin(active)), {r: states[r].weights for r in active}, s))
+        seconds = time.monotonic() - started
+        for r in active:
+            val_loss = losses.get(r, float("nan")) + l2_penalty(states[r].weights, s.l2)
+            history.append(
+                {"round": r, "epoch": epoch, "train_loss": train_loss.get(r, float("nan")), "val_loss": val_loss,
+                 "lr": states[r].lr, "seconds": seconds}
+            )
+            monitors[r].update(states[r], train_loss.get(r, float("nan")), val_loss)
+        log.info("epoch %d (%.1fs): %s", epoch, seconds, {h["round"]: round(h["val_loss"], 4) for h in history[-len(active):]})
+    train.unpersist()
+    weights = {r: st.weights for r, st in states.items()}
+    return weights, history, score_held_out(val.unpersist(), weights, s)
+
+
+def weights_frame(spark, weights: dict[int, Weights]) -> DataFrame:
+    """The stored-weights layout: one row per (round, tensor) with dims and row-major values."""
+    rows = [
+        (int(r), name, [int(d) for d in ARCHITECTURE[name]], [float(v) for v in np.asarray(w[name]).ravel()])
+        for r, w in sorted(weights.items())
+        for name in ARCHITECTURE
+    ]
+    return spark.createDataFrame(rows, "round int, tensor string, dims array<int>, vals array<double>")

@@ -1,0 +1,197 @@
+"""Training the convolution + bidirectional LSTM network.
+
+* the hand-written backward pass against central finite differences;
+* population statistics of the batch norms against a direct computation;
+* the Spark trainer against a brute-force NumPy replay of the same epoch:
+  with one shard per round it is plain sequential mini-batch Adam, and with
+  several shards the result is the row-weighted mean of the shards' states;
+* trained weights load as stored weights and score as the trainer scores.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from sensorium.functions.keys import seeded_key
+from sensorium.operators import network as net
+from sensorium.operators import recurrent as rec
+from sensorium.schema import MAX_DOUBLE
+
+
+def _small_weights(seed: int = 3) -> net.Weights:
+    w = rec.init_weights(seed, 0)
+    rng = np.random.default_rng(seed)
+    for k in w:
+        if k.endswith(("gamma", "beta", "bias")):
+            w[k] = w[k] + 0.1 * rng.normal(size=w[k].shape)
+    return w
+
+
+def test_gradients_match_finite_differences():
+    w = _small_weights()
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(5, 7, 40))
+    y = np.array([1.0, 0.0, 1.0, 0.0, 0.0])
+    sw = np.array([1.2, 0.8, 1.2, 0.8, 0.8])
+    keep = (rng.random((5, 16)) >= 0.5).astype(float)
+    _, grads, _ = rec.loss_and_grads(w, x, y, sw, keep, 0.5, 0.0005)
+    worst = 0.0
+    for k in rec.TRAINABLE:
+        for _ in range(3):
+            idx = tuple(int(rng.integers(0, n)) for n in w[k].shape)
+            losses = []
+            for step in (1e-6, -1e-6):
+                shifted = {kk: vv.copy() for kk, vv in w.items()}
+                shifted[k][idx] += step
+                losses.append(rec.loss_and_grads(shifted, x, y, sw, keep, 0.5, 0.0005)[0])
+            numeric = (losses[0] - losses[1]) / 2e-6
+            analytic = grads[k][idx]
+            worst = max(worst, abs(numeric - analytic) / max(1e-8, abs(numeric) + abs(analytic)))
+    assert worst < 1e-5
+
+
+def test_population_statistics_match_direct_computation():
+    w = _small_weights()
+    x = np.random.default_rng(1).normal(size=(37, 11, 40)) * 3 + 1
+    rec.population_statistics(w, x, chunk=8)
+    flat = x.reshape(-1, 40)
+    np.testing.assert_allclose(w["bn1.mean"], flat.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(w["bn1.var"], flat.var(axis=0, ddof=1), rtol=1e-10)
+    a = net.batch_norm(x, w, "bn1")
+    h = net.conv_responses(a, np.concatenate([a[:, 1:], np.zeros_like(a[:, :1])], axis=1), w).reshape(-1, 128)
+    np.testing.assert_allclose(w["bn2.mean"], h.mean(axis=0), rtol=1e-10)
+    np.testing.assert_allclose(w["bn2.var"], h.var(axis=0, ddof=1), rtol=1e-8)
+
+
+def test_state_vector_round_trip():
+    st = rec.TrainState.fresh(_small_weights(), 0.001)
+    st.step = 7.0
+    back = rec.TrainState.from_vector(st.to_vector(), 0.001)
+    assert len(st.to_vector()) == rec.state_size()
+    for k in net.ARCHITECTURE:
+        np.testing.assert_array_equal(back.weights[k], st.weights[k])
+    assert back.step == 7.0
+
+
+def _tensors(spark, n_per_round: int = 20, rounds: int = 2, seed: int = 5):
+    """Made-up matrices for the test, with odd rows: all zeros, clamped infinities, one step of data."""
+    rng = np.random.default_rng(seed)
+    rows, arrays = [], {}
+    for r in range(rounds):
+        for i in range(n_per_round):
+            sid = 1000 + 37 * i + r
+            x = rng.normal(size=(120, 40)) + (0.8 if i % 3 == 0 else 0.0)
+            if i == 1:
+                x[:] = 0.0
+            if i == 2:
+                x[5, 20], x[9, 21] = MAX_DOUBLE, -MAX_DOUBLE
+            if i == 4:
+                x[1:] = 0.0
+            label = int(i % 3 == 0 or i == 2)
+            is_val = i >= n_per_round - 5
+            rows.append((r, sid, label, is_val, x.tolist()))
+            arrays[(r, sid)] = (x, label, is_val)
+    df = spark.createDataFrame(rows, "round int, series_id bigint, label int, is_val boolean, x array<array<double>>")
+    return df, arrays
+
+
+def _settings(**kw) -> rec.RecurrentSettings:
+    base = dict(max_epochs=1, batch_size=6, seed=11)
+    base.update(kw)
+    return rec.RecurrentSettings(**base)
+
+
+def _replay(arrays, rnd: int, ids: list[int], shard: int, s: rec.RecurrentSettings, class_w) -> rec.TrainState:
+    ids = sorted(ids)
+    order = np.random.default_rng([s.seed, rnd, shard]).permutation(len(ids))
+    ids = [ids[i] for i in order]
+    x = np.stack([arrays[(rnd, i)][0] for i in ids])
+    y = np.array([arrays[(rnd, i)][1] for i in ids], dtype=float)
+    st = rec.TrainState.fresh(rec.init_weights(s.seed, rnd), s.learning_rate)
+    rec.train_epoch(st, x, y, class_w, s, np.random.default_rng([s.seed, rnd, shard, 0]))
+    return st
+
+
+def _train_ids(arrays, rnd):
+    return [sid for (r, sid), (_, _, v) in arrays.items() if r == rnd and not v]
+
+
+def _class_w(arrays, rnd):
+    return rec.class_weights(np.array([arrays[(rnd, i)][1] for i in _train_ids(arrays, rnd)], dtype=float))
+
+
+def test_one_shard_equals_sequential_adam(spark):
+    df, arrays = _tensors(spark)
+    s = _settings()
+    weights, history, held_out = rec.fit_recurrent_rounds(df, s)
+    assert sorted(weights) == [0, 1]
+    assert len(history) == 2
+    for rnd in (0, 1):
+        st = _replay(arrays, rnd, _train_ids(arrays, rnd), 0, s, _class_w(arrays, rnd))
+        for k in net.ARCHITECTURE:
+            np.testing.assert_allclose(weights[rnd][k], st.weights[k], rtol=1e-9, atol=1e-12, err_msg=k)
+    scored = held_out.orderBy("round", "series_id").collect()
+    assert len(scored) == 10
+    for row in scored:
+        x, label, is_val = arrays[(row["round"], row["series_id"])]
+        assert is_val and row["label"] == label
+        expected = rec.predict(weights[row["round"]], x[None], s)[0]
+        assert abs(row["score"] - expected) < 1e-12
+        assert 0.0 <= row["score"] <= 1.0
+
+
+def test_several_shards_average_their_states(spark):
+    df, arrays = _tensors(spark, n_per_round=26, rounds=1)
+    s = _settings(rows_per_shard=8)
+    weights, _, _ = rec.fit_recurrent_rounds(df, s)
+    n_train = len(_train_ids(arrays, 0))
+    shards = -(-n_train // 8)
+    assigned = (
+        df.filter(~F.col("is_val"))
+        .select("series_id", F.pmod(seeded_key(s.seed, "shard", "round", "series_id"), F.lit(shards)).alias("shard"))
+        .collect()
+    )
+    by_shard: dict[int, list[int]] = {}
+    for r in assigned:
+        by_shard.setdefault(int(r["shard"]), []).append(int(r["series_id"]))
+    assert len(by_shard) > 1
+    total = sum(len(v) for v in by_shard.values())
+    mean = sum(
+        len(ids) * _replay(arrays, 0, ids, shard, s, _class_w(arrays, 0)).to_vector() for shard, ids in by_shard.items()
+    ) / total
+    expected = rec.TrainState.from_vector(mean, s.learning_rate).weights
+    for k in net.ARCHITECTURE:
+        np.testing.assert_allclose(weights[0][k], expected[k], rtol=1e-8, atol=1e-12, err_msg=k)
+
+
+def test_monitor_reduces_rate_then_stops():
+    s = rec.RecurrentSettings(patience=2, plateau_min_delta=0.01)
+    st = rec.TrainState.fresh(rec.init_weights(1, 0), 0.001)
+    mon = rec.Monitor(s)
+    for loss in (1.0, 0.995, 0.99):
+        mon.update(st, 0.5, loss)
+    # two epochs without a gain of 0.01: rate reduced, but the loss still fell
+    assert st.lr == pytest.approx(0.0001) and not mon.stopped
+    for loss in (0.991, 0.992):
+        mon.update(st, 0.5, loss)
+    assert mon.stopped
+    nan_mon = rec.Monitor(s)
+    nan_mon.update(st, float("nan"), 0.5)
+    assert nan_mon.stopped
+
+
+def test_trained_weights_are_stored_weights(spark, tmp_path):
+    df, arrays = _tensors(spark, n_per_round=12, rounds=1)
+    s = _settings()
+    weights, _, _ = rec.fit_recurrent_rounds(df, s)
+    path = str(tmp_path / "w")
+    rec.weights_frame(spark, weights).write.parquet(path)
+    loaded = net.load_weights(spark.read.parquet(path))
+    assert sorted(loaded) == [0]
+    sid = sorted(i for (r, i) in arrays)[0]
+    x = arrays[(0, sid)][0][None]
+    tensors = spark.createDataFrame([(sid, x[0].tolist())], "series_id bigint, x array<array<double>>")
+    row = net.score_matrices(tensors, loaded).first()
+    assert row["score"] == pytest.approx(rec.predict(weights[0], x, s)[0], abs=1e-12)
