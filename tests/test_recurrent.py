@@ -195,3 +195,17 @@ def test_trained_weights_are_stored_weights(spark, tmp_path):
     tensors = spark.createDataFrame([(sid, x[0].tolist())], "series_id bigint, x array<array<double>>")
     row = net.score_matrices(tensors, loaded).first()
     assert row["score"] == pytest.approx(rec.predict(weights[0], x, s)[0], abs=1e-12)
+
+
+def test_recurrent_branch_scores_every_test_series(spark, sf001, tmp_path):
+    from sensorium.plans import sequence_branch
+    from sensorium.plans.series import clean_test
+
+    out = str(tmp_path / "out")
+    preds = sequence_branch.recurrent_branch_predictions(spark, sf001, out, _settings(max_epochs=1, batch_size=128))
+    got = {r["series_id"]: r["score"] for r in preds.collect()}
+    ids = {r["series_id"] for r in clean_test(spark, sf001).select("series_id").distinct().collect()}
+    assert set(got) == ids
+    assert all(0.0 <= v <= 1.0 for v in got.values())
+    csv = spark.read.option("header", True).csv(out + "/dl-output")
+    assert csv.columns == ["Id", "Predicted"] and csv.count() == len(ids)
