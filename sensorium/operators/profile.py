@@ -168,3 +168,130 @@ def approx_nonzero_median(steps: DataFrame, channels: Sequence[str] = CHANNELS,
     return wide.select("series_id", rows).select(
         "series_id", F.col("_r.channel").alias("channel"), F.col("_r.v").alias("value")
     )
+
+
+DRIFT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+DRIFT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+# Smallest bin share used in the population stability index, so a bin that
+# one collection leaves empty adds a large but finite term.
+PSI_FLOOR = 1e-4
+
+
+def _finite(c: str):
+    col = F.col(c)
+    return F.when(col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), col)
+
+
+def drift_report(
+    train: DataFrame, test: DataFrame, channels: Sequence[str] = CHANNELS, accuracy: int = 10000
+) -> DataFrame:
+    """Per channel: how far the test readings' distribution is from the training one.
+
+    Two passes over the steps, both plain aggregations with map-side partial
+    results.  The first takes, per collection and channel, the reading count,
+    the missing count and approximate quantiles of finite readings
+    (``percentile_approx``: mergeable summaries of bounded size, rank error
+    about 1 / accuracy).  The training deciles become bin edges, inlined as
+    literals (9 per channel).  The second pass counts the finite readings of
+    each collection per bin (one wide aggregation, no unpivot), and gives the
+    population stability index ``sum_k (q_k - p_k) ln(q_k / p_k)`` over bin
+    shares p (training) and q (test), shares floored at 1e-4.  ``quantile_shift``
+    is the mean absolute difference of the 5/25/50/75/95% quantiles over the
+    training 5-95% range (1 where that range is 0).
+    """
+    channels = list(channels)
+    both = train.select(F.lit("train").alias("collection"), *channels).unionByName(
+        test.select(F.lit("test").alias("collection"), *channels)
+    )
+    probs = list(DRIFT_EDGES) + [p for p in DRIFT_QUANTILES if p not in DRIFT_EDGES]
+    first = both.groupBy("collection").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(_finite(c)).alias(f"n_{c}") for c in channels],
+        *[F.percentile_approx(_finite(c), probs, accuracy).alias(f"q_{c}") for c in channels],
+    ).collect()
+    stats = {r["collection"]: r for r in first}
+    if "train" not in stats:
+        raise ValueError("no training steps")
+    edges = {c: [float(v) for v in (stats["train"][f"q_{c}"] or [])[: len(DRIFT_EDGES)]] for c in channels}
+
+    def bin_of(c: str):
+        e = edges[c]
+        if not e:
+            return F.lit(None).cast("int")
+        idx = F.lit(0)
+        for v in e:
+            idx = idx + (_finite(c) > F.lit(v)).cast("int")
+        return F.when(_finite(c).isNotNull(), idx)
+
+    n_bins = len(DRIFT_EDGES) + 1
+    binned = both.select("collection", *[bin_of(c).alias(c) for c in channels])
+    counts = binned.groupBy("collection").agg(
+        *[F.sum((F.col(c) == F.lit(k)).cast("long")).alias(f"b_{c}_{k}") for c in channels for k in range(n_bins)]
+    )
+    spark = train.sparkSession
+    rows = []
+    for c in channels:
+        tr, te = stats["train"], stats.get("test")
+        q_tr = tr[f"q_{c}"]
+        q_te = te[f"q_{c}"] if te is not None else None
+        rows.append(
+            (
+                int(c[1:]),
+                int(tr["rows"]),
+                int(te["rows"]) if te is not None else 0,
+                int(tr[f"n_{c}"]),
+                int(te[f"n_{c}"]) if te is not None else 0,
+                [float(v) for v in edges[c]] if edges[c] else None,
+                [float(q_tr[probs.index(p)]) for p in DRIFT_QUANTILES] if q_tr else None,
+                [float(q_te[probs.index(p)]) for p in DRIFT_QUANTILES] if q_te else None,
+            )
+        )
+    meta = spark.createDataFrame(
+        rows,
+        "channel int, train_rows bigint, test_rows bigint, train_finite bigint, test_finite bigint, "
+        "edges array<double>, train_quantiles array<double>, test_quantiles array<double>",
+    )
+    long_counts = counts.select(
+        "collection",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(int(c[1:])).alias("channel"), F.array(*[F.col(f"b_{c}_{k}") for k in range(n_bins)]).alias("bins"))
+                    for c in channels
+                ]
+            )
+        ).alias("_r"),
+    ).select("collection", "_r.channel", "_r.bins")
+    shares = long_counts.groupBy("channel").agg(
+        F.max(F.when(F.col("collection") == "train", F.col("bins"))).alias("train_bins"),
+        F.max(F.when(F.col("collection") == "test", F.col("bins"))).alias("test_bins"),
+    )
+
+    def share(bins: str, k: int):
+        total = F.aggregate(F.col(bins), F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.greatest(F.col(bins)[k] / total, F.lit(PSI_FLOOR))
+
+    psi = None
+    for k in range(n_bins):
+        p, q = share("train_bins", k), share("test_bins", k)
+        term = (q - p) * F.log(q / p)
+        psi = term if psi is None else psi + term
+    lo, hi = DRIFT_QUANTILES.index(0.05), DRIFT_QUANTILES.index(0.95)
+    spread = F.col("train_quantiles")[hi] - F.col("train_quantiles")[lo]
+    diffs = F.aggregate(
+        F.zip_with("train_quantiles", "test_quantiles", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda a, x: a + x
+    ) / F.lit(float(len(DRIFT_QUANTILES)))
+    return meta.join(shares, "channel", "left").select(
+        "channel",
+        "train_rows",
+        "test_rows",
+        (F.lit(1.0) - F.col("train_finite") / F.col("train_rows")).alias("train_missing_share"),
+        (F.lit(1.0) - F.col("test_finite") / F.col("test_rows")).alias("test_missing_share"),
+        "edges",
+        "train_quantiles",
+        "test_quantiles",
+        (diffs / F.when(spread > 0, spread).otherwise(F.lit(1.0))).alias("quantile_shift"),
+        F.when(F.col("train_bins").isNotNull() & F.col("test_bins").isNotNull(), psi).alias("psi"),
+        "train_bins",
+        "test_bins",
+    )

@@ -41,3 +41,8 @@ def approx_channel_distinct_count(spark: SparkSession, base_dir: str) -> DataFra
 def approx_nonzero_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate non-zero median per training series and channel, bounded memory per group."""
     return prof.approx_nonzero_median(clean_train(spark, base_dir), CHANNELS)
+
+
+def channel_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel: missing shares, quantiles and the population stability index of test against training readings."""
+    return prof.drift_report(clean_train(spark, base_dir), clean_test(spark, base_dir), CHANNELS)
