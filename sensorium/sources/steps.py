@@ -27,10 +27,17 @@ def latest_rows(raw: DataFrame, key: list[str], order_col: str = "loaded_at") ->
 
 
 def clean_steps(raw: DataFrame, channels: list[str] | None = None, keep_loaded_at: bool = False) -> DataFrame:
-    """Deduplicated steps: one row per (series_id, t), NaN readings as NULL."""
+    """Deduplicated steps: one row per (series_id, t), NaN readings as NULL.
+
+    A row without a series id or step is not a step and is dropped.  Stating
+    that here, rather than leaving it to be inferred from a later join, keeps
+    every use of the cleaned steps the same plan, so a job that aggregates
+    them twice (statistics and modes) reads and shuffles the steps once.
+    """
     channels = CHANNELS if channels is None else channels
     cols = ["series_id", "t"] + channels + (["loaded_at"] if keep_loaded_at else [])
-    latest = latest_rows(raw.select("series_id", "t", "loaded_at", *channels), ["series_id", "t"])
+    keyed = raw.filter(F.col("series_id").isNotNull() & F.col("t").isNotNull())
+    latest = latest_rows(keyed.select("series_id", "t", "loaded_at", *channels), ["series_id", "t"])
     return latest.select(
         "series_id",
         "t",
