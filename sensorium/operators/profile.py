@@ -41,27 +41,38 @@ def prior_max_by_t(per_t: DataFrame, value: str, shift: int = 12) -> DataFrame:
 
 
 def step_integrity(raw: DataFrame) -> DataFrame:
-    """Per series of the raw steps: rows, steps, copies, corrected steps, t range, gaps, late rows."""
-    rows = raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows"))
-    per_t_distinct = raw.distinct().groupBy("series_id", "t").agg(F.count(F.lit(1)).alias("nd"))
-    per_series = per_t_distinct.groupBy("series_id").agg(
+    """Per series of the raw steps: rows, steps, copies, corrected steps, t range, gaps, late rows.
+
+    The raw steps are shuffled once: each distinct row is kept with the number
+    of times it was delivered, and every count below is taken from that table
+    (at most as large as the raw steps, smaller by the copies).  Rows without
+    a series id or step are not steps; dropping them first keeps all uses of
+    that table one plan, so the shuffle is shared.
+    """
+    keyed = raw.filter(F.col("series_id").isNotNull() & F.col("t").isNotNull())
+    delivered = keyed.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_m"))
+    per_t = delivered.groupBy("series_id", "t").agg(
+        F.sum("_m").alias("rows_t"),
+        F.count(F.lit(1)).alias("nd"),
+        F.max("loaded_at").alias("mx"),
+    )
+    per_series = per_t.groupBy("series_id").agg(
+        F.sum("rows_t").alias("rows"),
         F.count(F.lit(1)).alias("steps"),
         F.sum("nd").alias("distinct_rows"),
         F.sum((F.col("nd") > 1).cast("long")).alias("corrected"),
         F.min("t").alias("min_t"),
         F.max("t").alias("max_t"),
     )
-    per_t = raw.groupBy("series_id", "t").agg(F.max("loaded_at").alias("mx"))
-    prior = prior_max_by_t(per_t, "mx")
+    prior = prior_max_by_t(per_t.select("series_id", "t", "mx"), "mx")
     late = (
-        raw.select("series_id", "t", "loaded_at")
+        delivered.select("series_id", "t", "loaded_at", "_m")
         .join(prior, ["series_id", "t"])
         .groupBy("series_id")
-        .agg(F.sum((F.col("loaded_at") < F.col("prior_max")).cast("long")).alias("late_rows"))
+        .agg(F.sum(F.when(F.col("loaded_at") < F.col("prior_max"), F.col("_m"))).alias("late_rows"))
     )
     return (
-        rows.join(per_series, "series_id")
-        .join(late, "series_id")
+        per_series.join(late, "series_id")
         .select(
             "series_id",
             F.col("rows").cast("bigint"),
