@@ -15,9 +15,9 @@ from sensorium.operators import recurrent as rec
 from sensorium.operators import sampling as smp
 from sensorium.operators import sequence as seq
 from sensorium.plans.labels import ingest_labels
+from sensorium.plans.sequence import fixed_length_tensor, round_training_tensors
 from sensorium.plans.series import clean_test, clean_train
-from sensorium.plans.sequence import round_training_tensors
-from sensorium.session import checkpoint_dir
+from sensorium.session import checkpoint_dir, cut_lineage
 from sensorium.sources import tables
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def standardize_channels(spark: SparkSession, base_dir: str) -> DataFrame:
 def temporal_convolution(spark: SparkSession, base_dir: str, weight_round: int = 0) -> DataFrame:
     """Width-1 and width-2 sigmoid filter responses (128) at every clean test step."""
     w = net.load_weights(tables.network_weights(spark, base_dir), [weight_round])[weight_round]
-    positioned = seq.with_positions(clean_test(spark, base_dir))
+    positioned = cut_lineage(seq.with_positions(clean_test(spark, base_dir)))
     return net.convolve(net.with_next_step(positioned), w)
 
 
@@ -54,9 +54,7 @@ def global_max_pool(spark: SparkSession, base_dir: str, weight_round: int = 0) -
 def score_sequence_network(spark: SparkSession, base_dir: str, seed: int = smp.DEFAULT_SEED) -> DataFrame:
     """Scores of every test series under each stored network round."""
     weights = net.load_weights(tables.network_weights(spark, base_dir))
-    positioned = seq.with_positions(clean_test(spark, base_dir))
-    tensors = seq.pack_matrix(seq.fixed_length(positioned, seed))
-    return net.score_matrices(tensors, weights)
+    return net.score_matrices(fixed_length_tensor(spark, base_dir, seed), weights)
 
 
 def score_test_round_models(spark: SparkSession, base_dir: str, seed: int = smp.DEFAULT_SEED) -> DataFrame:
