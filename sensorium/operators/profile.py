@@ -204,7 +204,7 @@ def drift_report(
     (``percentile_approx``: mergeable summaries of bounded size, rank error
     about 1 / accuracy).  The training deciles become bin edges, inlined as
     literals (9 per channel).  The second pass counts the finite readings of
-    each collection per bin (one wide aggregation, no unpivot), and gives the
+    each collection per (channel, bin), and gives the
     population stability index ``sum_k (q_k - p_k) ln(q_k / p_k)`` over bin
     shares p (training) and q (test), shares floored at 1e-4.  ``quantile_shift``
     is the mean absolute difference of the 5/25/50/75/95% quantiles over the
@@ -225,20 +225,43 @@ def drift_report(
         raise ValueError("no training steps")
     edges = {c: [float(v) for v in (stats["train"][f"q_{c}"] or [])[: len(DRIFT_EDGES)]] for c in channels}
 
-    def bin_of(c: str):
-        e = edges[c]
-        if not e:
-            return F.lit(None).cast("int")
-        idx = F.lit(0)
-        for v in e:
-            idx = idx + (_finite(c) > F.lit(v)).cast("int")
-        return F.when(_finite(c).isNotNull(), idx)
-
+    # Readings are unpivoted in-stream and binned against their channel's
+    # edges with one array expression, then counted per (collection, channel,
+    # bin) with map-side partial aggregation: the shuffle carries at most
+    # 2 x 40 x 10 counts per task, and no generated method grows with the
+    # number of channels times edges.
     n_bins = len(DRIFT_EDGES) + 1
-    binned = both.select("collection", *[bin_of(c).alias(c) for c in channels])
-    counts = binned.groupBy("collection").agg(
-        *[F.sum((F.col(c) == F.lit(k)).cast("long")).alias(f"b_{c}_{k}") for c in channels for k in range(n_bins)]
-    )
+    binned_channels = [c for c in channels if edges[c]]
+    counts_schema = "collection string, channel int, bins array<bigint>"
+    if binned_channels:
+        readings = both.select(
+            "collection",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(int(c[1:])).alias("channel"),
+                            _finite(c).alias("v"),
+                            F.array(*[F.lit(v) for v in edges[c]]).alias("edges"),
+                        )
+                        for c in binned_channels
+                    ]
+                )
+            ).alias("_r"),
+        ).select("collection", "_r.channel", "_r.v", "_r.edges")
+        per_bin = (
+            readings.filter(F.col("v").isNotNull())
+            .select("collection", "channel", F.size(F.filter("edges", lambda e: F.col("v") > e)).alias("bin"))
+            .groupBy("collection", "channel", "bin")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        long_counts = per_bin.groupBy("collection", "channel").agg(
+            F.array(
+                *[F.coalesce(F.sum(F.when(F.col("bin") == k, F.col("n"))), F.lit(0)).cast("long") for k in range(n_bins)]
+            ).alias("bins")
+        )
+    else:
+        long_counts = train.sparkSession.createDataFrame([], counts_schema)
     spark = train.sparkSession
     rows = []
     for c in channels:
@@ -262,17 +285,6 @@ def drift_report(
         "channel int, train_rows bigint, test_rows bigint, train_finite bigint, test_finite bigint, "
         "edges array<double>, train_quantiles array<double>, test_quantiles array<double>",
     )
-    long_counts = counts.select(
-        "collection",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(int(c[1:])).alias("channel"), F.array(*[F.col(f"b_{c}_{k}") for k in range(n_bins)]).alias("bins"))
-                    for c in channels
-                ]
-            )
-        ).alias("_r"),
-    ).select("collection", "_r.channel", "_r.bins")
     shares = long_counts.groupBy("channel").agg(
         F.max(F.when(F.col("collection") == "train", F.col("bins"))).alias("train_bins"),
         F.max(F.when(F.col("collection") == "test", F.col("bins"))).alias("test_bins"),
@@ -287,6 +299,9 @@ def drift_report(
         p, q = share("train_bins", k), share("test_bins", k)
         term = (q - p) * F.log(q / p)
         psi = term if psi is None else psi + term
+    # A channel with edges but no finite readings in one collection has all
+    # its bins empty there; a channel without edges has no bins at all.
+    zeros = F.when(F.col("edges").isNotNull(), F.array_repeat(F.lit(0).cast("long"), n_bins))
     lo, hi = DRIFT_QUANTILES.index(0.05), DRIFT_QUANTILES.index(0.95)
     spread = F.col("train_quantiles")[hi] - F.col("train_quantiles")[lo]
     diffs = F.aggregate(
@@ -302,7 +317,7 @@ def drift_report(
         "train_quantiles",
         "test_quantiles",
         (diffs / F.when(spread > 0, spread).otherwise(F.lit(1.0))).alias("quantile_shift"),
-        F.when(F.col("train_bins").isNotNull() & F.col("test_bins").isNotNull(), psi).alias("psi"),
-        "train_bins",
-        "test_bins",
+        F.when((F.col("train_finite") > 0) & (F.col("test_finite") > 0) & F.col("edges").isNotNull(), psi).alias("psi"),
+        F.coalesce("train_bins", zeros).alias("train_bins"),
+        F.coalesce("test_bins", zeros).alias("test_bins"),
     )
