@@ -149,15 +149,24 @@ def distinct_values(steps: DataFrame, channel: str, total_steps: int) -> DataFra
 
 
 def approx_distinct_per_channel(steps: DataFrame, channels: Sequence[str] = CHANNELS, rsd: float = 0.01) -> DataFrame:
-    """Per (collection, channel): HyperLogLog++ estimate of distinct readings (-0.0 = 0.0)."""
-    wide = steps.groupBy("collection").agg(
-        *[F.approx_count_distinct(F.col(c) + F.lit(0.0), rsd).alias(f"d_{c}") for c in channels]
+    """Per (collection, channel): HyperLogLog++ estimate of distinct readings (-0.0 = 0.0).
+
+    Readings are unpivoted in-stream and one sketch is kept per (collection,
+    channel): a sketch at 1% error is about 1,600 buffer words, so forty of
+    them side by side would make one aggregation buffer too wide to generate
+    code for.  Missing readings stay as NULL, which the sketch ignores, so a
+    channel without readings still gets its row (0).
+    """
+    readings = steps.select(
+        "collection",
+        F.explode(
+            F.array(*[F.struct(F.lit(channel_id(c)).alias("channel"), (F.col(c) + F.lit(0.0)).alias("v")) for c in channels])
+        ).alias("_r"),
     )
-    rows = F.explode(
-        F.array(*[F.struct(F.lit(channel_id(c)).alias("channel"), F.col(f"d_{c}").alias("d")) for c in channels])
-    ).alias("_r")
-    return wide.select("collection", rows).select(
-        "collection", F.col("_r.channel").alias("channel"), F.col("_r.d").cast("bigint").alias("distinct")
+    return (
+        readings.groupBy("collection", F.col("_r.channel").alias("channel"))
+        .agg(F.approx_count_distinct("_r.v", rsd).alias("d"))
+        .select("collection", "channel", F.col("d").cast("bigint").alias("distinct"))
     )
 
 
