@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm import gru
@@ -62,6 +62,14 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.explode(split_words(lower_ascii(F.col(text_col)))).alias("word")).groupBy("word").count()
 
 
+def common_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words that come at least so often that there are at most ``most`` of them."""
+    by_count = counts.groupBy("count").agg(F.count("*").alias("words"))
+    upto = by_count.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    least = upto.where(F.col("words") <= most).agg(F.min("count")).first()[0]
+    return counts.where(F.col("count") >= least) if least else counts.limit(0)
+
+
 def _text_windows(docs: DataFrame, text_col: str, vocabulary) -> DataFrame:
     """A window of word numbers from every text; where it starts depends on the text only."""
 
@@ -159,7 +167,7 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     tokens = total + texts
     distinct = words + (texts > 0)
 
-    top = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
+    top = common_words(counts, COMMON_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
     common = top["count"].to_numpy(dtype=np.int64)
     vocabulary = Vocabulary({w.encode(): i for i, w in enumerate(top["word"])}, common, np.zeros(0, np.int64), CLASSES)
     windows = materialize(_text_windows(learned, text_col, spark.sparkContext.broadcast(vocabulary)), "text-windows")

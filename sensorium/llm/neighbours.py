@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.llm.scratch import materialize
+from sensorium.llm.scratch import hashed_sample, materialize
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _distances(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, sample: int) -> float:
     """Mean distance from ``sample`` queries to their k-th neighbour among all vectors; 1 if there is none."""
-    chosen = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
+    chosen = hashed_sample(queries, "vec_id", sample).collect()
     if not chosen:
         return 1.0
 

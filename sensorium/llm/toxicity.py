@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.scratch import materialize
+from sensorium.llm.scratch import hashed_sample, materialize
 
 #: n-gram lengths in bytes of lower-cased text with single spaces between words.
 ORDERS = (4, 5, 6)
@@ -128,7 +128,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("low"), F.max(label_col).alias("label"))
     ids = docs.select(F.col(id_col).alias("id")).join(known.where("low = label"), "id").groupBy("id").agg(F.max("label").alias("label"))
-    sample = materialize(ids.orderBy(F.xxhash64("id"), "id").limit(max_rows), "labelled-sample")
+    sample = materialize(hashed_sample(materialize(ids, "labelled-ids"), "id", max_rows), "labelled-sample")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     texts = texts.join(F.broadcast(sample), "id")
 
