@@ -16,9 +16,8 @@ holding a large share of all rows is reduced in every task before the
 shuffle.  The mode is computed from value counts per ``(series, channel,
 value)`` - also partial-aggregated - instead of Spark's ``mode`` aggregate,
 whose buffer holds every distinct value of a group in one task.  The median
-uses Spark's exact ``median`` for ordinary series and, for series longer than
-``large_series_steps``, an exact rank selection over value counts whose work
-is spread by range partitioning.
+is an exact rank selection over the same kind of counts, with running counts
+spread by range partitioning, so no task holds the readings of a series.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from sensorium.functions.columns import fill_non_finite, zero_as_missing
 from sensorium.operators.ranking import range_running_sums
 from sensorium.schema import CHANNELS, TREE_CHANNELS
 
-DEFAULT_LARGE_SERIES_STEPS = 1 << 20
-
 
 def channel_id(name: str) -> int:
     return int(name[1:])
@@ -116,10 +113,6 @@ def agg_missing(c: str) -> Column:
     return (F.count(F.lit(1)) - F.count(c)).cast("bigint")
 
 
-def agg_nonzero_median(c: str) -> Column:
-    return F.median(zero_as_missing(c))
-
-
 STAT_BUILDERS = {
     "variance": agg_variance,
     "first": agg_first,
@@ -163,19 +156,8 @@ def series_length(steps: DataFrame) -> DataFrame:
 # --- median -----------------------------------------------------------------
 
 
-def split_by_length(steps: DataFrame, large_series_steps: int) -> tuple[DataFrame, DataFrame]:
-    """Split steps into (ordinary series, series longer than ``large_series_steps``).
-
-    The list of long series is tiny (at most rows / threshold ids); Spark's
-    adaptive execution broadcasts it when its measured size allows.
-    """
-    keys = _keys(steps)
-    large = steps.groupBy(*keys).count().filter(F.col("count") > F.lit(large_series_steps)).select(*keys)
-    return steps.join(large, keys, "left_anti"), steps.join(large, keys, "left_semi")
-
-
 def medians_by_rank(steps: DataFrame, channels: Sequence[str], nonzero: bool = True) -> DataFrame:
-    """Exact medians (mean of the two middle values) of long series, spread over tasks.
+    """Exact medians (mean of the two middle values), spread over tasks.
 
     Value counts per (series, channel, value), running counts by value via
     range partitioning, then the rows holding the middle ranks.
@@ -201,27 +183,17 @@ def medians_by_rank(steps: DataFrame, channels: Sequence[str], nonzero: bool = T
     return picked.groupBy(*keys, "channel").agg(((F.max("lo") + F.max("hi")) / 2).alias("value"))
 
 
-def series_nonzero_median(
-    steps: DataFrame, channels: Sequence[str] = CHANNELS, large_series_steps: int = DEFAULT_LARGE_SERIES_STEPS
-) -> DataFrame:
+def series_nonzero_median(steps: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """(keys..., channel, value): median of the non-zero readings; NULL when none."""
     keys = _keys(steps)
-    small, large = split_by_length(steps, large_series_steps)
-    wide = small.groupBy(*keys).agg(*[agg_nonzero_median(c).alias(f"median_{c}") for c in channels])
-    small_long = to_long(wide, "median", channels)
-    if large.select(*keys).limit(1).count() == 0:
-        return small_long
-    large_long = _channel_grid(large, channels).join(medians_by_rank(large, channels), [*keys, "channel"], "left")
-    return small_long.unionByName(large_long.select(*keys, "channel", "value"))
+    medians = medians_by_rank(steps, channels)
+    return _channel_grid(steps, channels).join(medians, [*keys, "channel"], "left").select(*keys, "channel", "value")
 
 
-def median_columns(
-    steps: DataFrame, channels: Sequence[str], large_series_steps: int = DEFAULT_LARGE_SERIES_STEPS
-) -> DataFrame:
+def median_columns(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per series with ``median_{channel}`` columns."""
     keys = _keys(steps)
-    long = series_nonzero_median(steps, channels, large_series_steps)
-    return long.groupBy(*keys).agg(
+    return medians_by_rank(steps, channels).groupBy(*keys).agg(
         *[F.max(F.when(F.col("channel") == channel_id(c), F.col("value"))).alias(f"median_{c}") for c in channels]
     )
 
@@ -241,7 +213,6 @@ def series_features(
     steps: DataFrame,
     channels: Sequence[str] = TREE_CHANNELS,
     extended: bool = False,
-    large_series_steps: int = DEFAULT_LARGE_SERIES_STEPS,
 ) -> DataFrame:
     """(keys..., features ARRAY<DOUBLE>): modes, variances, length, first and last readings.
 
@@ -254,7 +225,7 @@ def series_features(
     wide = wide_stats(steps, stats, channels, with_length=True)
     joined = wide.join(_mode_columns(steps, channels), keys, "left")
     if extended:
-        joined = joined.join(median_columns(steps, channels, large_series_steps), keys, "left")
+        joined = joined.join(median_columns(steps, channels), keys, "left")
     slots: list[Column] = (
         [F.col(f"mode_{c}") for c in channels]
         + [F.col(f"variance_{c}") for c in channels]

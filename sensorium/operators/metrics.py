@@ -130,21 +130,27 @@ def exact_auc(rows: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram_auc(rows: DataFrame, group_cols: Sequence[str], bits: int = 20) -> DataFrame:
-    """(group..., auc) from a per-group histogram of ``2**bits`` score bins in [0, 1].
+def histogram_auc(rows: DataFrame, group_cols: Sequence[str], edges: int = 511) -> DataFrame:
+    """(group..., auc) from a per-group histogram whose edges are quantiles of the positive scores.
 
-    Pairs in different bins are ordered exactly; pairs sharing a bin count half,
-    so the error is at most half the share of (positive, negative) pairs that
-    share a bin.  Memory per group is bounded by the bin count.
+    Every edge value is a bin of its own.  Pairs in different bins are ordered
+    exactly and pairs sharing a bin count half; as at most about ``1 / edges`` of
+    the positives lie between two edges, the error is about half of that at
+    most, however closely the scores crowd together.
     """
     group_cols = list(group_cols)
-    bins = 1 << bits
-    b = F.least(F.floor(clip(F.col("score"), 0.0, 1.0) * bins), F.lit(bins - 1)).cast("long")
-    hist = rows.groupBy(*group_cols, b.alias("bin")).agg(
+    parts = [i / (edges - 1) for i in range(edges)]
+    cuts = rows.filter(F.col("label") == 1).groupBy(*group_cols).agg(F.percentile_approx("score", parts, 10000).alias("_cuts"))
+    # Halving steps find how many edges lie below a score; get() is NULL beyond the last one.
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(edges.bit_length()))])
+    below = F.aggregate(halves, F.lit(0), lambda i, s: F.when(F.get("_cuts", i + s - 1) < F.col("score"), i + s).otherwise(i))
+    placed = rows.join(cuts, group_cols, "left").withColumn("_i", below)
+    b = 2 * F.col("_i") + F.when(F.get("_cuts", F.col("_i")) == F.col("score"), 1).otherwise(0)
+    hist = placed.groupBy(*group_cols, b.alias("bin")).agg(
         F.sum((F.col("label") == 1).cast("long")).alias("pos"),
         F.sum((F.col("label") == 0).cast("long")).alias("neg"),
     )
-    # At most 2**bits rows per group: the histogram is the bounded summary.
+    # At most two bins per edge: the histogram is the bounded summary.
     w = Window.partitionBy(*group_cols).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("neg").over(w), F.lit(0))
     wins = hist.select(*group_cols, "pos", "neg", (F.col("pos") * (below + F.col("neg") / 2.0)).alias("w"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorium.functions.columns import nan_to_null
 from sensorium.operators.features import channel_id
 from sensorium.operators.ranking import int_bucket
 from sensorium.schema import CHANNELS, SEQ_LENGTH
@@ -227,6 +228,7 @@ def drift_report(
     first = both.groupBy("collection").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count(_finite(c)).alias(f"n_{c}") for c in channels],
+        *[F.count(nan_to_null(c)).alias(f"p_{c}") for c in channels],
         *[F.percentile_approx(_finite(c), probs, accuracy).alias(f"q_{c}") for c in channels],
     ).collect()
     stats = {r["collection"]: r for r in first}
@@ -284,6 +286,8 @@ def drift_report(
                 int(te["rows"]) if te is not None else 0,
                 int(tr[f"n_{c}"]),
                 int(te[f"n_{c}"]) if te is not None else 0,
+                int(tr[f"p_{c}"]),
+                int(te[f"p_{c}"]) if te is not None else 0,
                 [float(v) for v in edges[c]] if edges[c] else None,
                 [float(q_tr[probs.index(p)]) for p in DRIFT_QUANTILES] if q_tr else None,
                 [float(q_te[probs.index(p)]) for p in DRIFT_QUANTILES] if q_te else None,
@@ -292,6 +296,7 @@ def drift_report(
     meta = spark.createDataFrame(
         rows,
         "channel int, train_rows bigint, test_rows bigint, train_finite bigint, test_finite bigint, "
+        "train_present bigint, test_present bigint, "
         "edges array<double>, train_quantiles array<double>, test_quantiles array<double>",
     )
     shares = long_counts.groupBy("channel").agg(
@@ -320,8 +325,8 @@ def drift_report(
         "channel",
         "train_rows",
         "test_rows",
-        (F.lit(1.0) - F.col("train_finite") / F.col("train_rows")).alias("train_missing_share"),
-        (F.lit(1.0) - F.col("test_finite") / F.col("test_rows")).alias("test_missing_share"),
+        (F.lit(1.0) - F.col("train_present") / F.col("train_rows")).alias("train_missing_share"),
+        (F.lit(1.0) - F.col("test_present") / F.col("test_rows")).alias("test_missing_share"),
         "edges",
         "train_quantiles",
         "test_quantiles",

@@ -1,28 +1,19 @@
-"""Jobs of the sequence network: training it, and scoring stored weights over the step tables."""
+"""Jobs of the sequence network: scaling, filters and scoring with stored weights over the step tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import logging
-import os
-import uuid
-
-from sensorium.operators import metrics as m
 from sensorium.operators import network as net
-from sensorium.operators import recurrent as rec
 from sensorium.operators import sampling as smp
 from sensorium.operators import sequence as seq
 from sensorium.plans.labels import ingest_labels
-from sensorium.plans.sequence import fixed_length_tensor, round_training_tensors
+from sensorium.plans.sequence import fixed_length_tensor
 from sensorium.plans.series import clean_test, clean_train
-from sensorium.session import checkpoint_dir, cut_lineage
+from sensorium.session import cut_lineage
 from sensorium.sources import tables
 
-log = logging.getLogger(__name__)
-
-
 def _training_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean training steps of series with a trusted label (never test rows)."""
     return clean_train(spark, base_dir).join(ingest_labels(spark, base_dir).select("series_id"), "series_id", "left_semi")
@@ -64,42 +55,3 @@ def score_test_round_models(spark: SparkSession, base_dir: str, seed: int = smp.
         F.count(F.lit(1)).cast("int").alias("rounds"), F.avg("score").alias("score")
     )
 
-
-def held_out_report(held_out: DataFrame) -> DataFrame:
-    """Per round: held-out rows, exact AUC, accuracy, recall and precision at 0.5."""
-    conf = held_out.groupBy("round").agg(*m.confusion_aggs())
-    return conf.join(m.exact_auc(held_out, ["round"]), "round", "left").select(
-        "round", "n", "auc", m.accuracy_col(), m.recall_col(), m.precision_col()
-    )
-
-
-def train_recurrent_network(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    settings: rec.RecurrentSettings | None = None,
-) -> DataFrame:
-    """Train the convolution + bidirectional LSTM network once per network round.
-
-    Inputs are the ten undersampled rounds of 120 x 40 training matrices
-    (cost 0.85, 20% held out); each round trains on its training rows and
-    stops on its held-out loss.  The weights are written in the stored-weights
-    layout (round, tensor, dims, vals) to ``out_dir`` (default: a new folder
-    under the shared checkpoint folder) and returned from there, so
-    ``score_sequence_network``'s arithmetic scores them.  Each round's held-out
-    AUC, accuracy, recall and precision are logged.
-    """
-    settings = settings or rec.RecurrentSettings()
-    tensors = round_training_tensors(spark, base_dir, seed=settings.seed)
-    weights, history, held_out = rec.fit_recurrent_rounds(tensors, settings)
-    last = {h["round"]: h for h in history}
-    for row in held_out_report(held_out).collect():
-        r = row["round"]
-        log.info(
-            "round %d: %d epochs, held-out loss %.4f, auc %.4f, accuracy %.4f, recall %.4f, precision %.4f",
-            r, last[r]["epoch"] + 1, last[r]["val_loss"], row["auc"] or float("nan"), row["accuracy"] or float("nan"),
-            row["recall"] or float("nan"), row["precision"] or float("nan"),
-        )
-    out_dir = out_dir or os.path.join(checkpoint_dir(spark), "models", "recurrent-" + uuid.uuid4().hex)
-    rec.weights_frame(spark, weights).coalesce(1).write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)

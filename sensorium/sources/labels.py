@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorium.operators.quantiles import exact_quantiles
-from sensorium.schema import PREDICTION_CSV_SCHEMA
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -111,11 +110,3 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return moments.join(quarts, "column", "left").select(
         "column", F.col("count").cast("bigint"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
-
-
-def prediction_frame(df: DataFrame) -> DataFrame:
-    """Rename (series_id, score) to the file layout (Id, Predicted)."""
-    return df.select(
-        F.col("series_id").cast(PREDICTION_CSV_SCHEMA["Id"].dataType).alias("Id"),
-        F.col("score").cast("double").alias("Predicted"),
-    )

@@ -5,10 +5,10 @@ re-delivered later with corrected values.  The valid reading of a step is the
 row with the latest ``loaded_at``; rows tied on it are identical.  NaN readings
 become NULL so that NULL is the only missing marker downstream.
 
-Plan: a window ``row_number() = 1`` per ``(series_id, t)``.  Spark turns this
-into a map-side group limit before the shuffle, so copies are dropped before
-they travel, and the key ``(series_id, t)`` spreads even a very long series
-over all tasks.
+Plan: rows are dealt by ``(series_id, block of 4096 steps)`` and the latest row
+of each step is picked within its block.  A very long series is spread over many
+tasks, while the steps of an ordinary one stay together, so the per-series
+aggregations that follow send about one record per series and block.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from sensorium.functions.columns import nan_to_null
 from sensorium.schema import CHANNELS
 
 
+#: A block holds ``2**BLOCK_BITS`` consecutive steps of a series.
+BLOCK_BITS = 12
+
+
 def latest_rows(raw: DataFrame, key: list[str], order_col: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the one with the greatest ``order_col``."""
     w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
@@ -37,7 +41,9 @@ def clean_steps(raw: DataFrame, channels: list[str] | None = None, keep_loaded_a
     channels = CHANNELS if channels is None else channels
     cols = ["series_id", "t"] + channels + (["loaded_at"] if keep_loaded_at else [])
     keyed = raw.filter(F.col("series_id").isNotNull() & F.col("t").isNotNull())
-    latest = latest_rows(keyed.select("series_id", "t", "loaded_at", *channels), ["series_id", "t"])
+    block = F.shiftright("t", BLOCK_BITS).alias("_block")
+    dealt = keyed.select("series_id", block, "t", "loaded_at", *channels).repartition("series_id", "_block")
+    latest = latest_rows(dealt, ["series_id", "_block", "t"])
     return latest.select(
         "series_id",
         "t",

@@ -32,8 +32,8 @@ def _check(spark, base):
         r = got[int(c[1:])]
         tr, te = _finite(train[c]), _finite(test[c])
         assert r["train_rows"] == len(train) and r["test_rows"] == len(test)
-        assert r["train_missing_share"] == pytest.approx(1 - len(tr) / len(train))
-        assert r["test_missing_share"] == pytest.approx(1 - len(te) / len(test))
+        assert r["train_missing_share"] == pytest.approx(train[c].isna().mean())
+        assert r["test_missing_share"] == pytest.approx(test[c].isna().mean())
         if len(tr) == 0:
             assert r["edges"] is None and r["psi"] is None
             continue
