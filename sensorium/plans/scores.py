@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import ensemble as ens
+from sensorium.operators import sampling as smp
+from sensorium.plans.labels import ingest_labels
 from sensorium.session import checkpoint_dir
 from sensorium.sources import tables
 from sensorium.sources.predictions import read_predictions_csv, write_predictions_csv
@@ -39,6 +41,35 @@ def branch_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return ens.agreement(tables.test_scores(spark, base_dir))
 
 
+def calibrated_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test scores rescaled from the class shares that rounds train on to those of the trusted labels.
+
+    A round keeps a share ``b`` of the negatives, which raises its odds by
+    ``1 / b``; ``calibrated`` takes that back.  NULL for a missing score or one
+    outside [0, 1], without both classes, and for an unknown branch.
+    """
+    positives, negatives = smp.class_counts(ingest_labels(spark, base_dir))
+    kept = F.lit(None).cast("double")
+    if positives and negatives:
+        for branch, cost in ((ens.TREES, smp.TREE_COST), (ens.NETWORK, smp.NETWORK_COST)):
+            share = smp.negatives_to_keep(positives, negatives, cost) / negatives
+            kept = F.when(F.col("branch") == branch, share).otherwise(kept)
+    s = F.col("score")
+    calibrated = F.when(s.between(0, 1), F.try_divide(kept * s, kept * s + 1 - s))
+    return ens.clean_scores(tables.test_scores(spark, base_dir)).select("branch", "round", "series_id", "score", calibrated.alias("calibrated"))
+
+
+def suspect_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out series whose mean score looks more like the other class than that class itself does."""
+    means = ens.clean_scores(tables.val_scores(spark, base_dir)).groupBy("series_id", "branch").agg(F.avg("score").alias("score"))
+    scored = means.where("score is not null").groupBy("series_id").agg(F.avg("score").alias("score"))
+    rows = scored.join(ingest_labels(spark, base_dir), "series_id").select("series_id", "label", "score")
+    mean = {r.label: r.m for r in rows.groupBy("label").agg(F.avg("score").alias("m")).collect()}
+    high = (F.col("label") == 0) & (F.col("score") >= F.lit(mean.get(1)).cast("double"))
+    low = (F.col("label") == 1) & (F.col("score") <= F.lit(mean.get(0)).cast("double"))
+    return rows.withColumn("suspect", F.coalesce(high | low, F.lit(False)))
+
+
 PREDICTION_FILES = ("ml-output", "dl-output", "output")
 
 

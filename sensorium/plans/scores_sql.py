@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sensorium.plans.sql_text import is_nan
+from sensorium.plans.sql_text import clean_labels_cte, is_nan
 
 _CLEAN = (
     "WITH s AS (SELECT DISTINCT branch, round, series_id, "
@@ -41,3 +41,23 @@ EXPORT_PREDICTIONS_CSV_SQL = (
     "UNION ALL SELECT 'dl-output', series_id, network FROM m "
     "UNION ALL SELECT 'output', series_id, (tree + network) / 2 FROM m"
 )
+
+# Negatives kept are min(N, max(0, ceil(P / cost) - 1)); the costs 0.8 and 0.85 are 4/5 and 17/20.
+CALIBRATED_TEST_SCORES_SQL = (
+    _CLEAN + f", {clean_labels_cte()}, "
+    "k AS (SELECT count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS n FROM clean_labels), "
+    "b AS (SELECT 'trees' AS branch, least(n, greatest(0, (5 * p + 3) // 4 - 1)) / n::DOUBLE AS b FROM k WHERE p > 0 AND n > 0 "
+    "UNION ALL SELECT 'network', least(n, greatest(0, (20 * p + 16) // 17 - 1)) / n::DOUBLE FROM k WHERE p > 0 AND n > 0) "
+    "SELECT s.branch, s.round, s.series_id, s.score, "
+    "CASE WHEN s.score BETWEEN 0 AND 1 THEN b.b * s.score / (b.b * s.score + 1 - s.score) END AS calibrated "
+    "FROM s LEFT JOIN b ON s.branch = b.branch"
+)
+
+SUSPECT_LABELS_SQL = (
+    f"WITH {clean_labels_cte()}, "
+    f"v AS (SELECT DISTINCT branch, round, series_id, score FROM val_scores WHERE score IS NOT NULL AND NOT {is_nan('score')}), "
+    "m AS (SELECT series_id, branch, avg(score) AS score FROM v GROUP BY 1, 2), "
+    "r AS (SELECT m.series_id, l.label, avg(m.score) AS score FROM m JOIN clean_labels l ON m.series_id = l.series_id GROUP BY 1, 2), "
+    "a AS (SELECT avg(score) FILTER (label = 1) AS m1, avg(score) FILTER (label = 0) AS m0 FROM r) "
+    "SELECT r.*, coalesce(CASE WHEN label = 0 THEN score >= m1 ELSE score <= m0 END, false) AS suspect FROM r, a"
+)
