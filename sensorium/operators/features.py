@@ -245,3 +245,10 @@ def series_features(
 
 def feature_length(n_channels: int, extended: bool = False) -> int:
     return (8 if extended else 4) * n_channels + 1
+
+
+def feature_names(channels: Sequence[str] = TREE_CHANNELS, extended: bool = False) -> list[str]:
+    """The name of every slot of ``series_features``, such as ``mode_c5`` or ``length``."""
+    blocks = [f"{s}_{c}" for s in ("mode", "variance") for c in channels], [f"{s}_{c}" for s in ("first", "last") for c in channels]
+    more = ("nonzero_mean", "nonzero_median", "max", "missing_count") if extended else ()
+    return [*blocks[0], "length", *blocks[1], *(f"{s}_{c}" for s in more for c in channels)]

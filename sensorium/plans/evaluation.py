@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from sensorium.operators import metrics as m
 from sensorium.operators.early_stopping import best_iteration, staged_curve
+from sensorium.operators.features import feature_names, series_features
 from sensorium.plans.labels import ingest_labels
+from sensorium.plans.series import clean_train
+from sensorium.schema import CHANNELS
+from sensorium.session import cut_lineage
 from sensorium.sources import tables
 
 GROUP = ["branch", "round"]
@@ -96,6 +100,22 @@ def l1_l2_error(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), *m.l1_l2_aggs()).select(*GROUP, _n(), "l1", "l2")
 
 
+def screen_series_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(feature, n, auc): how well every statistic of every channel alone separates the labelled training series.
+
+    Values are the filled slots of the extended feature vector over all 40
+    channels, compared to 6 decimals.  0.5 says nothing; below it, smaller values
+    go with label 1.
+    """
+    vectors = series_features(clean_train(spark, base_dir), CHANNELS, extended=True)
+    names = F.array(*[F.lit(n) for n in feature_names(CHANNELS, extended=True)])
+    labelled = vectors.join(ingest_labels(spark, base_dir), "series_id")
+    long = labelled.select("label", F.explode(F.arrays_zip(names.alias("feature"), F.col("features").alias("score"))).alias("_f"))
+    rows = cut_lineage(long.select("label", "_f.feature", F.round("_f.score", 6).alias("score")))
+    counts = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(m.exact_auc(rows, ["feature"]), "feature").select("feature", "n", "auc")
+
+
 def round_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per branch and round: n, positives, AUC, accuracy, recall and precision."""
     rows = held_out_rows(spark, base_dir)

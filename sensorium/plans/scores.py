@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import ensemble as ens
+from sensorium.operators import metrics as m
 from sensorium.operators import sampling as smp
 from sensorium.plans.labels import ingest_labels
 from sensorium.session import checkpoint_dir
 from sensorium.sources import tables
-from sensorium.sources.predictions import read_predictions_csv, write_predictions_csv
+from sensorium.sources.predictions import read_predictions_csv, save_predictions, write_predictions_csv
+
+log = logging.getLogger(__name__)
 
 
 def threshold_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,6 +63,31 @@ def calibrated_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return ens.clean_scores(tables.test_scores(spark, base_dir)).select("branch", "round", "series_id", "score", calibrated.alias("calibrated"))
 
 
+def blend_weight_auc(val_scores: DataFrame, labels: DataFrame, step: int = 5) -> DataFrame:
+    """(tree_pct, auc): held-out AUC of the blend for every share of the tree branch, in percent."""
+    means = ens.branch_means(val_scores).dropna().join(labels, "series_id")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))).alias("tree_pct")
+    return m.exact_auc(means.select("label", "tree", "network", shares).withColumn("score", ens.weighted("tree_pct")), ["tree_pct"])
+
+
+def tuned_blend_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test scores blended with the tree share that ranks the held-out series best.
+
+    The AUC of every share is logged.  Among equally good shares the one nearest
+    to one half is taken.  Writes ``output`` (Id,Predicted) to ``out_dir`` and
+    returns what it wrote, with the share.
+    """
+    curve = blend_weight_auc(tables.val_scores(spark, base_dir), ingest_labels(spark, base_dir)).orderBy("tree_pct").collect()
+    for r in curve:
+        log.info("tree share %d%%: held-out AUC %s", r.tree_pct, r.auc)
+    ranked = [(-round(r.auc, 9), abs(r.tree_pct - 50), r.tree_pct) for r in curve if r.auc is not None]
+    best = min(ranked)[2] if ranked else 50
+    means = ens.branch_means(tables.test_scores(spark, base_dir)).withColumn("tree_pct", F.lit(best))
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), "predictions", uuid.uuid4().hex)
+    written = save_predictions(means.select("series_id", ens.weighted("tree_pct").alias("score")), os.path.join(out_dir, "output"))
+    return written.select("series_id", F.lit(best).alias("tree_pct"), "score")
+
+
 def suspect_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out series whose mean score looks more like the other class than that class itself does."""
     means = ens.clean_scores(tables.val_scores(spark, base_dir)).groupBy("series_id", "branch").agg(F.avg("score").alias("score"))

@@ -1,21 +1,17 @@
 """Streaming upserts of arriving step rows, and feature vectors kept current.
 
 Steps stream in (late and re-delivered chunks included).  The valid reading of
-a step is the one with the latest ``loaded_at``, whenever it arrives, so the
-stream is a stateful aggregation keyed by ``(series_id, t)`` without a
-watermark: no row is ever dropped for lateness.  The state store (checkpointed
-with the query) holds the current reading of every step; each micro-batch
-emits the steps it touched (update mode).
-
-The sink is a folder of micro-batch outputs, one sub-folder per batch id,
-written with ``foreachBatch``.  A batch replayed after a restart rewrites its
-own folder, so output is exactly-once.  Readers reconcile the folders by
-taking the latest ``loaded_at`` per step (``read_steps``); a table format
-with MERGE could take this role where one is installed.
-
-``stream_features`` additionally recomputes, per micro-batch, the feature
-vectors of the series it touched from their current steps, and writes them
-to a batch folder; ``read_features`` keeps each series' newest vector.
+a step is the one with the latest ``loaded_at``, whenever it arrives.  Every
+micro-batch is cleaned on its own and written to its own folder; readers take
+the latest ``loaded_at`` per step over all folders (``read_steps``).  So the
+stream keeps no state, drops no row for lateness, and a batch replayed after a
+restart rewrites its own folder.  A table format with MERGE could take this role
+where one is installed.
+
+Within a batch, steps are partitioned by a hash of their series
+(``bucket``).  ``stream_features`` recomputes the vectors of the series that a
+micro-batch touched and reads only their buckets; ``read_features`` keeps each
+series' newest vector.
 """
 
 from __future__ import annotations
@@ -24,51 +20,49 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorium.functions.columns import nan_to_null
 from sensorium.operators.features import series_features
-from sensorium.schema import CHANNELS, TREE_CHANNELS
+from sensorium.schema import RAW_STEP_SCHEMA, TREE_CHANNELS
+from sensorium.sources.steps import BLOCK_BITS, clean_steps
 
 BATCH_COL = "batch_id"
-
-
-def latest_per_step(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per (series_id, t) the row with the greatest loaded_at."""
-    row = F.struct("loaded_at", *[nan_to_null(c).alias(c) for c in CHANNELS])
-    return (
-        stream.groupBy("series_id", "t")
-        .agg(F.max_by(row, "loaded_at").alias("r"))
-        .select("series_id", "t", *[F.col(f"r.{c}").alias(c) for c in CHANNELS], F.col("r.loaded_at").alias("loaded_at"))
-    )
+#: Folders that the series of a batch are spread over; fixed for the life of a steps folder.
+BUCKETS = 64
+STORED = T.StructType(RAW_STEP_SCHEMA.fields + [T.StructField("bucket", T.IntegerType()), T.StructField(BATCH_COL, T.LongType())])
 
 
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={batch_id}")
 
 
-def read_steps(spark: SparkSession, steps_dir: str) -> DataFrame:
-    """The upserted steps: for each (series_id, t) the newest reading over all batches."""
-    raw = spark.read.parquet(steps_dir)
-    w_key = F.struct("loaded_at", BATCH_COL)
-    return (
-        raw.groupBy("series_id", "t")
-        .agg(F.max_by(F.struct(*CHANNELS, "loaded_at"), w_key).alias("r"))
-        .select("series_id", "t", *[F.col(f"r.{c}").alias(c) for c in CHANNELS], F.col("r.loaded_at").alias("loaded_at"))
-    )
+def _write_steps(batch: DataFrame, steps_dir: str, batch_id: int) -> None:
+    """Write the latest reading of every step of a micro-batch; one long series is spread over several files."""
+    bucket = F.pmod(F.xxhash64("series_id"), F.lit(BUCKETS)).cast("int")
+    steps = clean_steps(batch, keep_loaded_at=True).withColumn("bucket", bucket)
+    steps = steps.repartition("bucket", F.shiftright("t", BLOCK_BITS))
+    steps.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(steps_dir, batch_id))
 
 
-def stream_steps(stream: DataFrame, steps_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the upsert of a step stream into ``steps_dir``."""
+def read_steps(spark: SparkSession, steps_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    """The upserted steps: for each (series_id, t) the newest reading over all batches."""
+    raw = spark.read.schema(STORED).parquet(steps_dir)
+    if buckets is not None:
+        raw = raw.filter(F.col("bucket").isin(buckets))
+    return clean_steps(raw, keep_loaded_at=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(steps_dir, batch_id))
 
-    writer = latest_per_step(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
+def _start(stream: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     return writer.foreachBatch(write).start()
 
 
+def stream_steps(stream: DataFrame, steps_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the upsert of a step stream into ``steps_dir``."""
+    return _start(stream, lambda batch, batch_id: _write_steps(batch, steps_dir, batch_id), checkpoint, trigger)
+
+
 def read_features(spark: SparkSession, features_dir: str) -> DataFrame:
     """The current feature vector of each series: the one of its newest batch."""
     raw = spark.read.parquet(features_dir)
@@ -82,12 +76,11 @@ def stream_features(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(steps_dir, batch_id))
-        touched = batch.select("series_id").distinct()
-        current = read_steps(spark, steps_dir).join(touched, "series_id", "left_semi")
+        _write_steps(batch, steps_dir, batch_id)
+        touched = spark.read.schema(STORED).parquet(_batch_path(steps_dir, batch_id)).select("series_id", "bucket").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        current = read_steps(spark, steps_dir, buckets).join(touched, "series_id", "left_semi")
         feats = series_features(current.select("series_id", "t", *TREE_CHANNELS), TREE_CHANNELS)
         feats.write.mode("overwrite").parquet(_batch_path(features_dir, batch_id))
 
-    writer = latest_per_step(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(write).start()
+    return _start(stream, write, checkpoint, trigger)
