@@ -63,11 +63,11 @@ def expand_rounds(labels: DataFrame, rounds: int) -> DataFrame:
     )
 
 
-def rank_in_round(df: DataFrame, seed: int, purpose: str, name: str = "rank", bits: int = 20) -> DataFrame:
-    """Add a 1-based random rank within each round (exact, no whole-round window)."""
+def rank_in_round(df: DataFrame, seed: int, purpose: str, name: str = "rank", bits: int = 20, by: tuple[str, ...] = ("round",)) -> DataFrame:
+    """Add a 1-based random rank within each round, or each group ``by`` (exact, no whole-round window)."""
     keyed = df.withColumn("_key", seeded_key(seed, purpose, F.col("round"), F.col("series_id")))
     ranked = bucketed_running_sums(
-        keyed, ["round"], ["_key", "series_id"], hash_bucket("_key", bits), weights={name: F.lit(1).cast("long")}
+        keyed, list(by), ["_key", "series_id"], hash_bucket("_key", bits), weights={name: F.lit(1).cast("long")}
     )
     return ranked.drop("_key")
 
@@ -138,10 +138,13 @@ def class_weights(members: DataFrame) -> DataFrame:
     )
 
 
+def number_batches(rows: DataFrame, seed: int = DEFAULT_SEED, size: int = BATCH_SIZE, by: tuple[str, ...] = ("round",)) -> DataFrame:
+    """Add ``batch``: the rows of each group ``by`` in seeded random order, cut into batches of ``size`` from 0."""
+    ranked = rank_in_round(rows, seed, "batch", by=by)
+    return ranked.withColumn("batch", F.floor((F.col("rank") - 1) / size).cast("int")).drop("rank")
+
+
 def assign_batches(members: DataFrame, seed: int = DEFAULT_SEED, size: int = BATCH_SIZE) -> DataFrame:
     """(round, series_id, batch): training rows in seeded random order, cut into batches of ``size``."""
     train = members.filter(~F.col("is_val")).select("round", "series_id")
-    ranked = rank_in_round(train, seed, "batch")
-    return ranked.select(
-        F.col("round").cast("int"), "series_id", F.floor((F.col("rank") - 1) / size).cast("int").alias("batch")
-    )
+    return number_batches(train, seed, size).select(F.col("round").cast("int"), "series_id", "batch")

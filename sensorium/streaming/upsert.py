@@ -4,8 +4,9 @@ Steps stream in (late and re-delivered chunks included).  The valid reading of
 a step is the one with the latest ``loaded_at``, whenever it arrives.  Every
 micro-batch is cleaned on its own and written to its own folder; readers take
 the latest ``loaded_at`` per step over all folders (``read_steps``).  So the
-stream keeps no state, drops no row for lateness, and a batch replayed after a
-restart rewrites its own folder.  A table format with MERGE could take this role
+stream keeps no state and drops no row for lateness.  A batch replayed after a
+restart adds equal rows to its folder, which readers collapse; nothing that was
+written is removed.  A table format with MERGE could take this role
 where one is installed.
 
 Within a batch, steps are partitioned by a hash of their series
@@ -42,7 +43,7 @@ def _write_steps(batch: DataFrame, steps_dir: str, batch_id: int) -> None:
     bucket = F.pmod(F.xxhash64("series_id"), F.lit(BUCKETS)).cast("int")
     steps = clean_steps(batch, keep_loaded_at=True).withColumn("bucket", bucket)
     steps = steps.repartition("bucket", F.shiftright("t", BLOCK_BITS))
-    steps.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(steps_dir, batch_id))
+    steps.write.mode("append").partitionBy("bucket").parquet(_batch_path(steps_dir, batch_id))
 
 
 def read_steps(spark: SparkSession, steps_dir: str, buckets: list[int] | None = None) -> DataFrame:
@@ -81,6 +82,6 @@ def stream_features(
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         current = read_steps(spark, steps_dir, buckets).join(touched, "series_id", "left_semi")
         feats = series_features(current.select("series_id", "t", *TREE_CHANNELS), TREE_CHANNELS)
-        feats.write.mode("overwrite").parquet(_batch_path(features_dir, batch_id))
+        feats.write.mode("append").parquet(_batch_path(features_dir, batch_id))
 
     return _start(stream, write, checkpoint, trigger)

@@ -10,7 +10,7 @@ from sensorium.operators import network as net
 from sensorium.operators import trees as tr
 from sensorium.operators.features import feature_names, series_features
 from sensorium.operators.sequence import with_positions
-from sensorium.plans import evaluation, landing, scores, series, trees
+from sensorium.plans import evaluation, landing, scores, sequence, series, trees
 from sensorium.plans.labels import ingest_labels
 from sensorium.schema import CHANNELS
 from sensorium.sources import labels, tables
@@ -93,3 +93,40 @@ def test_later_valid_file_wins(spark):
     x = np.ones((2, 40))
     files = {"incoming/train/7.npy": npy_bytes(x), "incoming/train/07.npy": npy_bytes(2 * x), "incoming/train/007.npy": npy_bytes(x)[:-9]}
     assert {r.c0 for r in npy.ingest(files_frame(spark, files)).collect()} == {2.0}
+
+
+def test_shards_hold_every_member_once_in_whole_batches(spark, sf001, tmp_path):
+    path = str(tmp_path / "shards")
+    got = sequence.write_training_shards(spark, sf001, path, rounds=2, batch_size=16).toPandas()
+    want = sequence.round_training_tensors(spark, sf001, rounds=2).toPandas()
+    key = ["round", "series_id"]
+    both = got.merge(want, on=key, suffixes=("", "_want"), how="outer", indicator=True)
+    assert not got.duplicated(key).any() and set(both["_merge"]) == {"both"}
+    assert (both.label == both.label_want).all() and (both.is_val == both.is_val_want).all()
+    assert all(np.array_equal(np.stack(a), np.stack(b)) for a, b in zip(both.matrix, both.x))
+    for _, part in got.groupby(["round", "is_val"]):
+        sizes = part.groupby("batch").size()
+        assert list(sizes.index) == list(range(len(sizes))) and (sizes[:-1] == 16).all() and sizes.iloc[-1] <= 16
+    with pytest.raises(Exception, match="(?i)exists"):
+        sequence.write_training_shards(spark, sf001, path, rounds=1)
+
+
+def test_saved_models_score_files_alone(spark, sf01, tmp_path):
+    rows = sequence.round_training_features(spark, sf01, rounds=2).persist()
+    models = tr.fit_rounds(rows, [0, 1], tr.TreeSettings(max_trees=5))
+    tr.save_models(spark, models, str(tmp_path / "models"))
+    one = rows.filter("round = 0").limit(20).persist()
+    fitted = tr.score_rows(models, one, ["series_id"], per_round_filter=False).toPandas()
+    loaded = tr.score_rows(tr.load_models(spark, str(tmp_path / "models")), one, ["series_id"], per_round_filter=False).toPandas()
+    key = ["round", "series_id"]
+    assert fitted.sort_values(key).reset_index(drop=True).equals(loaded.sort_values(key).reset_index(drop=True))
+
+    # Made up for the test: series 1 and the test series have equal readings, series 3 is cut short.
+    rng = np.random.default_rng(3)
+    same, other = rng.normal(size=(5, 40)), rng.normal(size=(150, 40))
+    files = {"incoming/train/1.npy": npy_bytes(same), "incoming/test/9.npy": npy_bytes(same), "incoming/train/3.npy": npy_bytes(other)[:-9]}
+    score = {(r.collection, r.series_id): r.score for r in trees.score_files(files_frame(spark, files), str(tmp_path / "models")).collect()}
+    assert set(score) == {("train", 1), ("test", 9)} and score["train", 1] == score["test", 9] and 0 <= score["train", 1] <= 1
+    more = files | {"incoming/train/4.npy": npy_bytes(other)}
+    again = {(r.collection, r.series_id): r.score for r in trees.score_files(files_frame(spark, more), str(tmp_path / "models")).collect()}
+    assert len(again) == 3 and all(again[k] == v for k, v in score.items())
