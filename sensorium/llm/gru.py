@@ -6,7 +6,7 @@ Sequences are rows of a batch; the first input is the end mark of the text befor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -86,20 +86,24 @@ def gradients(w: dict[str, np.ndarray], h: np.ndarray, inputs: np.ndarray, targe
     return g, loss, end
 
 
-def train(w: dict[str, np.ndarray], windows: np.ndarray, end: int, batch: int = 128, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """One pass of Adam over ``windows``: a row of classes each, -1 after the last one."""
+def train(w: dict[str, np.ndarray], tables: Iterable[np.ndarray], batch: int = 128, rate: float = 0.01) -> dict[str, np.ndarray]:
+    """One pass of Adam over tables of windows.
+
+    A window is a row of classes to predict, after the class read before them;
+    -1 fills a row after its last class.
+    """
     w = {k: v.copy() for k, v in w.items()}
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
     count = 0
-    for at in range(0, len(windows), batch):
-        targets = windows[at : at + batch]
-        inputs = np.concatenate([np.full((len(targets), 1), end), targets[:, :-1]], axis=1)
-        mask = (targets >= 0).astype(np.float32)
-        inputs, targets = np.maximum(inputs, 0), np.maximum(targets, 0)
-        h = np.zeros((len(targets), len(w["recur"])), np.float32)
+    for rows in (table[at : at + batch] for table in tables for at in range(0, len(table), batch)):
+        mask = (rows[:, 1:] >= 0).astype(np.float32)
+        inputs, targets = np.maximum(rows[:, :-1], 0), np.maximum(rows[:, 1:], 0)
+        h = np.zeros((len(rows), len(w["recur"])), np.float32)
         for t in range(0, targets.shape[1], TRUNCATE):
             part = slice(t, t + TRUNCATE)
+            if not mask[:, part].any():
+                break
             g, _, h = gradients(w, h, inputs[:, part], targets[:, part], mask[:, part])
             norm = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
             count += 1

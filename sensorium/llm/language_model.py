@@ -5,10 +5,11 @@ word's class from everything read so far, and corpus counts give the word within
 its class.  Classes gather words that keep the same company, so the state mostly
 learns what kind of text it is in.
 
-All counts cover every training document.  The network is trained on a window of
-every training document: each task improves the current weights on its own
-documents, and their average is the next round's start (local SGD).  Scoring
-reads every text whole.  Only the commonest words are known to the workers; the
+Counts and training cover every word of every training document.  For training,
+texts are cut into windows, and each round takes its share of them: every task
+improves the current weights on its own windows, and the average is the next
+round's start (local SGD).  Scoring reads every text whole, from its first word
+to its end mark, and carries the state all the way.  Only the commonest words are known to the workers; the
 counts of the others come by a join.
 """
 
@@ -30,7 +31,7 @@ from sensorium.llm.words import lower_ascii, split_words
 COMMON_WORDS = 1 << 16
 CLASSES = 64
 HIDDEN = 24
-#: Words of each training document that the network is trained on, and passes over them.
+#: Words of a training window, and the rounds that share out the windows.
 WINDOW = 64
 ROUNDS = 3
 #: The commonest words, whose presence describes a word's company.
@@ -70,39 +71,66 @@ def common_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("count") >= least) if least else counts.limit(0)
 
 
-def _text_windows(docs: DataFrame, text_col: str, vocabulary) -> DataFrame:
-    """A window of word numbers from every text; where it starts depends on the text only."""
+def number_words(docs: DataFrame, is_training, id_col: str, text_col: str, vocabulary) -> DataFrame:
+    """``(id, learn, ids, rare)``: each whole text as word numbers and an end mark, and its uncommon words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        other, get = len(known.words), known.words.get
+        other = len(known.words)
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                words = (text or "").encode().lower().split()
-                start = (len(text or "") * 2654435761 >> 7) % max(1, len(words) - WINDOW + 2)
-                ids = [get(w, other) for w in words[start : start + WINDOW]]
-                rows.append(ids + [other + 1] * (len(ids) < WINDOW))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], ["ids"])
+            ids, rare = [], []
+            for text in batch.column(2):
+                numbers, words = known.read(text.as_py())
+                rare.append([words[i].decode() for i in np.flatnonzero(numbers == other)])
+                ids.append(np.append(numbers, other + 1).astype(np.int32))
+            columns = [batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "learn", "ids", "rare"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    learn = F.coalesce(is_training, F.lit(False))
+    return docs.select(F.col(id_col).alias("id"), learn.alias("learn"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {kind}, learn boolean, ids array<int>, rare array<string>"
+    )
 
-    return docs.select(text_col).mapInArrow(run, "ids array<int>")
 
+def text_windows(texts: pa.ListArray, end: int) -> np.ndarray:
+    """All words of some texts in rows of ``WINDOW``, each after the word before it, which is ``end`` for a text's first.
 
-def _company(windows: DataFrame, size: int) -> np.ndarray:
-    """For each common word, how often each of the commonest words is near it, summed over all windows."""
+    -1 fills the last row of a text.
+    """
+    flat, lengths = texts.flatten().to_numpy(zero_copy_only=False), texts.value_lengths().to_numpy(zero_copy_only=False)
+    rows = -(-lengths // WINDOW)
+    first = np.cumsum(rows) - rows
+    table = np.full((rows.sum(), WINDOW + 1), -1, np.int64)
+    at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    table[np.repeat(first, lengths) + at // WINDOW, at % WINDOW + 1] = flat
+    table[1:, 0] = table[:-1, -1]
+    table[first[rows > 0], 0] = end
+    return table
+
+
+def _company(texts: DataFrame, size: int) -> np.ndarray:
+    """For each common word, in how many windows each of the commonest words is with it, over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = np.zeros((size + 2, COMPANY), np.float32)
         for batch in batches:
-            for ids in batch.column(0):
-                ids = np.unique(ids.values.to_numpy())
-                near[ids] += np.bincount(ids[ids < COMPANY], minlength=COMPANY).astype(np.float32)
+            words = text_windows(batch.column(0), size + 1)[:, 1:]
+            row, _ = np.nonzero(words >= 0)
+            if not len(row):
+                continue
+            once = np.unique(words[words >= 0] * len(words) + row)
+            word, row = once // len(words), once % len(words)
+            there = np.zeros((len(words), COMPANY), np.float32)
+            there[row[word < COMPANY], word[word < COMPANY]] = 1
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            near[word[starts]] += np.add.reduceat(there[row], starts, axis=0)
         used = np.flatnonzero(near[:size].any(axis=1))
         values = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1) * COMPANY, pa.int32()), pa.array(near[used].ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), values], ["word", "near"])
 
     sums = [F.sum(F.col("near")[i].cast("double")).alias(f"n{i}") for i in range(COMPANY)]
-    rows = windows.mapInArrow(run, "word int, near array<float>").groupBy("word").agg(*sums).toPandas().to_numpy(dtype=float)
+    rows = texts.mapInArrow(run, "word int, near array<float>").groupBy("word").agg(*sums).toPandas().to_numpy(dtype=float)
     out = np.zeros((size, COMPANY))
     if len(rows):
         out[rows[:, 0].astype(int)] = rows[:, 1:]
@@ -125,22 +153,29 @@ def group_words(near: np.ndarray, counts: np.ndarray, classes: int = CLASSES, st
     return label
 
 
-def _average(windows: DataFrame, weights: dict, classes: np.ndarray, end: int) -> dict:
-    """One round: every task trains on its windows; the result is the average by number of windows."""
-    shared = windows.sparkSession.sparkContext.broadcast((weights, classes))
+def _average(texts: DataFrame, weights: dict, classes: np.ndarray, turn: int) -> dict:
+    """One round: every task trains on its windows of this turn; the result is the average by number of windows."""
+    shared = texts.sparkSession.sparkContext.broadcast((weights, classes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, of = shared.value
-        rows = [ids.values.to_numpy() for batch in batches for ids in batch.column(0)]
-        if rows:
-            table = np.full((len(rows), WINDOW), -1, np.int64)
-            for i, ids in enumerate(rows):
-                table[i, : len(ids)] = of[ids]
-            done = gru.train(start, table, end)
+        of, seen, used = np.append(of, -1), 0, 0  # the filling -1 stays -1
+
+        def tables() -> Iterator[np.ndarray]:
+            nonlocal seen, used
+            for batch in batches:
+                table = text_windows(batch.column(0), len(of) - 2)
+                # Windows of one text lie side by side: mix them, in the same way every round.
+                table = table[np.random.default_rng(seen).permutation(len(table))][(turn - seen) % ROUNDS :: ROUNDS]
+                seen, used = seen + batch.num_rows, used + len(table)
+                yield of[table]
+
+        done = gru.train(start, tables())
+        if used:
             flat = np.concatenate([done[k].ravel() for k in gru.NAMES]).astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array([float(len(rows))]), pa.array([flat.tolist()], pa.list_(pa.float64()))], ["n", "flat"])
+            yield pa.RecordBatch.from_arrays([pa.array([float(used)]), pa.array([flat.tolist()], pa.list_(pa.float64()))], ["n", "flat"])
 
-    trained = windows.mapInArrow(run, "n double, flat array<double>").select("n", F.posexplode("flat"))
+    trained = texts.mapInArrow(run, "n double, flat array<double>").select("n", F.posexplode("flat"))
     mean = trained.groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("v")).orderBy("pos").toPandas()["v"].to_numpy()
     out, at = {}, 0
     for k in gru.NAMES if len(mean) else ():
@@ -170,8 +205,10 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     top = common_words(counts, COMMON_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
     common = top["count"].to_numpy(dtype=np.int64)
     vocabulary = Vocabulary({w.encode(): i for i, w in enumerate(top["word"])}, common, np.zeros(0, np.int64), CLASSES)
-    windows = materialize(_text_windows(learned, text_col, spark.sparkContext.broadcast(vocabulary)), "text-windows")
-    vocabulary.classes = group_words(_company(windows, len(common)), common)
+    numbered = number_words(docs, is_training, id_col, text_col, spark.sparkContext.broadcast(vocabulary))
+    numbered = materialize(numbered.withColumn("row", F.monotonically_increasing_id()), "numbered-words")
+    lessons = numbered.where("learn").select("ids")
+    vocabulary.classes = group_words(_company(lessons, len(common)), common)
 
     # Word numbers go on with "uncommon" and the end mark.
     classes = np.concatenate([vocabulary.classes, [vocabulary.rest, vocabulary.end]])
@@ -180,39 +217,34 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     prior = np.bincount(vocabulary.classes, common, CLASSES + 2) + 0.5
     prior[[vocabulary.rest, vocabulary.end]] += [total - common.sum(), texts]
     weights = gru.initial_weights(CLASSES + 2, HIDDEN, prior / prior.sum())
-    for _ in range(ROUNDS):
-        weights = _average(windows, weights, classes, vocabulary.end)
+    for turn in range(ROUNDS):
+        weights = _average(lessons, weights, classes, turn)
 
     in_class = np.concatenate([np.log10((common + 1.0) / mass[vocabulary.classes]), [-np.log10(rest_mass), 0.0]])
     in_corpus = np.concatenate([np.log10(common + 1.0), [0.0, np.log10(texts + 1.0)]])
-    scorer = spark.sparkContext.broadcast((vocabulary, classes, weights, in_class, in_corpus))
+    scorer = spark.sparkContext.broadcast((classes, weights, in_class, in_corpus))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, classes, weights, in_class, in_corpus = scorer.value
-        other = len(vocabulary.words)
+        classes, weights, in_class, in_corpus = scorer.value
         for batch in batches:
-            ids, rare = [], []
-            for text in batch.column(1):
-                numbers, words = vocabulary.read(text.as_py())
-                rare.append([words[i].decode() for i in np.flatnonzero(numbers == other)])
-                ids.append(np.append(numbers, other + 1).astype(np.int32))
-            score = gru.sequence_scores(weights, [classes[i] for i in ids], vocabulary.end) / np.log(10)
+            ids = [x.values.to_numpy() for x in batch.column(2)]
+            score = gru.sequence_scores(weights, [classes[i] for i in ids], len(weights["prior"]) - 1) / np.log(10)
             score += [in_class[i].sum() for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array([in_corpus[i].sum() for i in ids], pa.float64()), pa.array(score), pa.array(rare, pa.list_(pa.string()))],
-                ["id", "n_tokens", "base", "score", "rare"],
-            )
+            base = pa.array([in_corpus[i].sum() for i in ids], pa.float64())
+            columns = [batch.column(0), batch.column(1), pa.array([len(i) for i in ids], pa.int64()), batch.column(3), base, pa.array(score)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_rare", "base", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    read = docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, n_tokens bigint, base double, score double, rare array<string>")
-    read = materialize(read.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
+    read = numbered.select("row", "id", "ids", F.size("rare").alias("n_rare")).mapInArrow(
+        run, f"row bigint, id {kind}, n_tokens bigint, n_rare int, base double, score double"
+    )
 
     # Every uncommon word adds the logarithm of its count; unseen words add nothing.
-    rare = read.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("count") + 1.0)).alias("extra"), F.count("*").alias("seen"))
     extra, seen = F.coalesce("extra", F.lit(0.0)), F.coalesce("seen", F.lit(0))
     end_seen = 0 if texts else 1
     return read.join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("n_tokens") - F.size("rare") + seen - end_seen).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        "id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + seen - end_seen).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + extra - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), (F.col("score") + extra).alias("score"),
     )

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,15 @@ def test_batched_scores_equal_one_text_at_a_time():
     assert gru.sequence_scores(w, texts, 5, lanes=2) == pytest.approx(want, abs=1e-3)
 
 
+def test_windows_hold_every_word_after_the_one_before_it():
+    window, end = language_model.WINDOW, 999
+    texts = [list(range(n)) + [end] for n in (0, 5, window - 1, window, 3 * window + 7)]
+    table = language_model.text_windows(pa.array(texts, pa.list_(pa.int32())), end)
+    want = [(b, w) for t in texts for b, w in zip([end, *t], t)]
+    assert [(b, w) for row in table.tolist() for b, w in zip(row, row[1:]) if w >= 0] == want
+    assert language_model.text_windows(pa.array([], pa.list_(pa.int32())), end).shape == (0, window + 1)
+
+
 def test_document_likelihoods(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 40)
     kinds = ["red green blue cyan pink", "one two three four five", "dog cat cow hen fox"]
