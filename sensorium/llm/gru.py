@@ -55,34 +55,37 @@ def gradients(w: dict[str, np.ndarray], h: np.ndarray, inputs: np.ndarray, targe
 
     ``inputs``, ``targets`` and ``mask`` have a row per sequence and a column per step.
     """
-    size, tape, loss = h.shape[1], [], 0.0
+    tape, loss = [], 0.0
     g = {k: np.zeros_like(v) for k, v in w.items()}
     rows, total = np.arange(len(h)), max(1.0, float(mask.sum()))
     for t in range(inputs.shape[1]):
         h, saved = step(w, h, inputs[:, t])
-        logp = log_probabilities(w, h)
-        loss -= float((logp[rows, targets[:, t]] * mask[:, t]).sum())
-        dz = np.exp(logp)
+        dz = h @ w["out"]
+        dz += w["prior"]
+        dz -= dz.max(axis=1, keepdims=True)
+        np.exp(dz, out=dz)
+        dz /= dz.sum(axis=1, keepdims=True)
+        loss -= float(np.log(np.maximum(dz[rows, targets[:, t]], 1e-30)) @ mask[:, t])
         dz[rows, targets[:, t]] -= 1
         dz *= mask[:, t : t + 1] / np.float32(total)
         tape.append((saved, h, dz))
     end, dh = h, np.zeros_like(h)
+    n = h.shape[1]
     for (x, before, keep, reset, new, u), after, dz in reversed(tape):
         g["out"] += after.T @ dz
         g["prior"] += dz.sum(axis=0)
         dh = dh + dz @ w["out"].T
-        dnew = dh * (1 - keep) * (1 - new * new)
-        dkeep = dh * (before - new) * keep * (1 - keep)
-        dreset = dnew * u * reset * (1 - reset)
-        da = np.concatenate([dkeep, dreset, dnew], axis=1)
-        du = np.concatenate([dkeep, dreset, dnew * reset], axis=1)
+        da = np.empty((len(x), 3 * n), np.float32)
+        dnew = np.multiply(dh * (1 - keep), 1 - new * new, out=da[:, 2 * n :])
+        np.multiply(dh * (before - new), keep * (1 - keep), out=da[:, :n])
+        np.multiply(dnew * u, reset * (1 - reset), out=da[:, n : 2 * n])
         one = np.zeros((len(x), len(w["embed"])), np.float32)
         one[rows, x] = 1
         g["embed"] += one.T @ da
-        g["recur"] += before.T @ du
-        g["inner"] += du.sum(axis=0)
-        dh = dh * keep + du @ w["recur"].T
-    assert size == dh.shape[1]
+        da[:, 2 * n :] *= reset  # from here on the gradient of the recurrent part
+        g["recur"] += before.T @ da
+        g["inner"] += da.sum(axis=0)
+        dh = dh * keep + da @ w["recur"].T
     return g, loss, end
 
 

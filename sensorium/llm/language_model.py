@@ -36,6 +36,8 @@ WINDOW = 64
 ROUNDS = 3
 #: The commonest words, whose presence describes a word's company.
 COMPANY = 32
+#: Windows looked at together, as a power of two, so that a batch of long texts needs bounded memory.
+BLOCK_BITS = 12
 
 
 @dataclass
@@ -101,7 +103,7 @@ def text_windows(texts: pa.ListArray, end: int) -> np.ndarray:
     flat, lengths = texts.flatten().to_numpy(zero_copy_only=False), texts.value_lengths().to_numpy(zero_copy_only=False)
     rows = -(-lengths // WINDOW)
     first = np.cumsum(rows) - rows
-    table = np.full((rows.sum(), WINDOW + 1), -1, np.int64)
+    table = np.full((rows.sum(), WINDOW + 1), -1, np.int32)
     at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     table[np.repeat(first, lengths) + at // WINDOW, at % WINDOW + 1] = flat
     table[1:, 0] = table[:-1, -1]
@@ -109,22 +111,28 @@ def text_windows(texts: pa.ListArray, end: int) -> np.ndarray:
     return table
 
 
+def add_company(near: np.ndarray, words: np.ndarray) -> None:
+    """Add to ``near[word]`` the windows (rows of ``words``) in which each of the commonest words is with it."""
+    size = 1 << BLOCK_BITS
+    for at in range(0, len(words), size):
+        block = words[at : at + size]
+        # Word and row in one number; both fit, as words are at most COMMON_WORDS + 1.
+        once = np.unique(((block << BLOCK_BITS) + np.arange(len(block), dtype=np.int32)[:, None])[block >= 0])
+        word, row = once >> BLOCK_BITS, once & (size - 1)
+        there = np.zeros((len(block), COMPANY), np.float32)
+        common = word < COMPANY
+        there[row[common], word[common]] = 1
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        near[word[starts]] += np.add.reduceat(there[row], starts, axis=0)
+
+
 def _company(texts: DataFrame, size: int) -> np.ndarray:
     """For each common word, in how many windows each of the commonest words is with it, over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = np.zeros((size + 2, COMPANY), np.float32)
         for batch in batches:
-            words = text_windows(batch.column(0), size + 1)[:, 1:]
-            row, _ = np.nonzero(words >= 0)
-            if not len(row):
-                continue
-            once = np.unique(words[words >= 0] * len(words) + row)
-            word, row = once // len(words), once % len(words)
-            there = np.zeros((len(words), COMPANY), np.float32)
-            there[row[word < COMPANY], word[word < COMPANY]] = 1
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            near[word[starts]] += np.add.reduceat(there[row], starts, axis=0)
+            add_company(near, text_windows(batch.column(0), size + 1)[:, 1:])
         used = np.flatnonzero(near[:size].any(axis=1))
         values = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1) * COMPANY, pa.int32()), pa.array(near[used].ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), values], ["word", "near"])
