@@ -34,7 +34,7 @@ class Plan:
     probes: int = 300
     width: float = 2.0
     seed: int = 42
-    #: Queries that the neighbour distance is measured on, against all rows.
+    #: Queries that the neighbour distance is measured on, against all distinct vectors.
     sample: int = 64
     #: Hashed rows in a shard.
     shard_rows: int = 20_000
@@ -56,7 +56,12 @@ def _distances(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, sample: int) -> float:
-    """Mean distance from ``sample`` queries to their k-th neighbour among all vectors; 1 if there is none."""
+    """Mean distance from ``sample`` queries to their k-th neighbour; 1 if there is none.
+
+    Copies of a vector count once and a query's own copies not at all: they
+    would say that neighbours are near where only copies are.
+    """
+    vectors, queries = (df.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector") for df in (vectors, queries))
     chosen = hashed_sample(queries, "vec_id", sample).collect()
     if not chosen:
         return 1.0
@@ -65,9 +70,10 @@ def neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, sample: i
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, rows = batch.column(0).to_numpy(), _matrix(batch.column(1))
+            rows = _matrix(batch.column(1))
             for q in chosen:
-                d = np.sort(_distances(rows, np.array(q.vector))[ids != q.vec_id])[:k]
+                d = _distances(rows, np.array(q.vector))
+                d = np.sort(d[d > 0])[:k]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(d), q.vec_id)), pa.array(d)], ["query_id", "score"])
 
     near = vectors.mapInArrow(run, "query_id long, score double")

@@ -119,6 +119,23 @@ def test_neighbours_have_exact_distances_and_high_recall(spark):
     assert sorted(r.vec_id for r in few) == [1, 2]
 
 
+def test_copies_do_not_hide_the_neighbours_of_other_vectors(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0]  # one vector fills a third of the rows
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    others = [q for q in range(0, 6000, 50) if q % 3]
+    hits = 0
+    for q in others:
+        d = np.sqrt(((x - x[q]) ** 2).sum(1))
+        hits += len(found[q] & {v for _, v in sorted((d[v], v) for v in range(6000) if v != q)[:10]})
+    assert hits / 10 / len(others) >= 0.9
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) for k, v in gru.initial_weights(5, 3, np.full(5, 0.2)).items()}
