@@ -4,7 +4,9 @@ A vector's bucket is ``floor((x . a + b) / w)`` for a few Gaussian directions
 ``a`` (Datar, Immorlica, Indyk and Mirrokni 2004).  A query also visits the
 buckets next to its own, in the order of how likely they hold a neighbour: the
 less it would have to move to get there, the sooner (Lv et al. 2007).  Distances
-to everything met are computed exactly, and the tables' best are merged.
+to everything met are computed exactly, and the tables' best are merged.  In sparse
+regions, where a query meets too few rows or only distant ones, it is compared
+with all vectors instead.
 
 Vectors are hashed once for each table and dealt into shards of bounded size; a
 bucket larger than a shard is split over several, and its queries visit each.
@@ -33,6 +35,8 @@ class Plan:
     directions: int = 8
     probes: int = 300
     width: float = 2.0
+    #: A query whose k-th row is farther than so many neighbour distances is compared with all vectors.
+    far: float = 1.5
     seed: int = 42
     #: Queries that the neighbour distance is measured on, against all distinct vectors.
     sample: int = 64
@@ -128,21 +132,52 @@ def _visit(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _nearest(met: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows of every query among those met, with their rank."""
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _compare_all(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """``(query_id, vec_id, score)``: each query's ``k`` nearest rows in every block of vectors.
+
+    Vectors and queries are dealt into blocks of about ``block_rows``, and every
+    block of the one meets every block of the other.
+    """
+    asked = queries.count()
+    if not asked:
+        return queries.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    blocks, groups = -(-vectors.count() // block_rows), -(-asked // block_rows)
+
+    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
+        return df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own), every)
+
+    # To _visit, a block is one bucket that all its queries visit.
+    held = dealt(vectors, "block", blocks, "group", groups).withColumn("bucket", F.lit(0).cast("long"))
+    asking = dealt(queries, "group", groups, "block", blocks).withColumnRenamed("vec_id", "query_id")
+    asking = asking.withColumn("buckets", F.array(F.lit(0).cast("long")))
+    return held.groupBy("block", "group").cogroup(asking.groupBy("block", "group")).applyInPandas(
+        lambda a, b: _visit(a, b, k), "query_id long, vec_id long, score double"
+    )
+
+
 def nearest_neighbours(df: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", plan: Plan = Plan()) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every row where ``is_query`` holds.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id, and a row is not its own neighbour.  ``is_query`` is a condition
     on ``vec_id``.  Unusable vectors (see ``clean_vectors``) take no part; an id
-    that comes twice is searched once, by its smallest vector.  A query with fewer than ``k``
-    rows in the buckets it visits gets those.  Vectors must have one length.
+    that comes twice is searched once, by its smallest vector.  A query gets fewer than
+    ``k`` rows only if there are no more.  Vectors must have one length.
     """
     vectors = clean_vectors(df, id_col, vector_col).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     vectors = materialize(vectors, "vectors")
     queries = vectors.where(is_query)
     first = vectors.first()
     dims = len(first.vector) if first else 1
-    hasher = Hasher(dims, plan.width * neighbour_distance(vectors, queries, k, plan.sample), plan)
+    distance = neighbour_distance(vectors, queries, k, plan.sample)
+    hasher = Hasher(dims, plan.width * distance, plan)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,6 +208,8 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 10, id_col: str = "vec_
     met = held.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(
         lambda a, b: _visit(a, b, k), "query_id long, vec_id long, score double"
     )
-    nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = met.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = materialize(_nearest(met.dropDuplicates(["query_id", "vec_id"]), k), "ranked")
+    full = ranked.where((F.col("rank") == k) & (F.col("score") <= plan.far * distance)).select("query_id")
+    left = materialize(queries.join(full, queries.vec_id == full.query_id, "left_anti"), "open-queries")
+    exact = _nearest(_compare_all(vectors, left, k, plan.shard_rows), k)
+    return ranked.join(full, "query_id", "left_semi").unionByName(exact).select("query_id", "rank", "vec_id", "score")

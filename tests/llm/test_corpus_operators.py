@@ -136,6 +136,24 @@ def test_copies_do_not_hide_the_neighbours_of_other_vectors(spark):
     assert hits / 10 / len(others) >= 0.9
 
 
+def test_queries_in_sparse_regions_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::20] *= 5  # far from everything, and from each other
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    plan = neighbours.Plan(shard_rows=700)
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0, plan=plan).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert sorted(found) == list(range(0, 3000, 50)) and {len(v) for v in found.values()} == {10}
+    hits = 0
+    for q in range(0, 3000, 100):
+        d = np.sqrt(((x - x[q]) ** 2).sum(1))
+        hits += len(set(found[q]) & {v for _, v in sorted((d[v], v) for v in range(3000) if v != q)[:10]})
+    assert hits / 300 >= 0.9
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) for k, v in gru.initial_weights(5, 3, np.full(5, 0.2)).items()}
