@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from math import ceil
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,50 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 _WORD = re.compile(r"\w+")
+#: Whole license texts, a file for each.
+TEXTS = Path(__file__).with_name("license_texts")
+#: From this many template words on, windows near one that fell far short are not aligned.
+LONG = 200
+GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License"
+    " as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
+    " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details."
+)
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to"
+    ' in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,'
+    " either express or implied. See the License for the specific language governing permissions and limitations under the License."
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: What the Affero license asks for besides the terms of the GPL.
+AFFERO_CLAUSE = (
+    "Remote Network Interaction. Notwithstanding any other provision of this License, if you modify the Program, your modified version"
+    " must prominently offer all users interacting with it remotely through a computer network (if your version supports such interaction)"
+    " an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network"
+    " server at no charge, through some standard or customary means of facilitating copying of software."
+)
+
+
+def built_in_wordings() -> list[tuple[str, str]]:
+    """``(license, wording)``: short notices, standard file headers and whole texts; a license has several."""
+    out = [*TEMPLATES.items(), ("Apache-2.0", APACHE_HEADER)]
+    for name, (kind, version) in GNU.items():
+        out.append((name, f"This work is licensed under the GNU {kind}General Public License, version {version}."))
+        out.append((name, GNU_HEADER.format(kind, version)))
+    for terms, title in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            out.append((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."))
+            out.append((f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons {title} {version} International License."))
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted(TEXTS.glob("*.txt"))}
+    affero = re.sub(r"(?i)(gnu)\s+(general\s+public)", r"\1 Affero \2", texts["GPL-3.0"])
+    texts["AGPL-3.0"] = affero.replace("  14. Revised Versions", f"{AFFERO_CLAUSE}\n\n  14. Revised Versions")
+    return list(dict.fromkeys(out + list(texts.items())))
 
 
 def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -72,9 +117,9 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def _keys(template: list[str], counts: Counter, lack: int) -> set[str]:
+def _keys(own: Counter, counts: Counter, lack: int) -> set[str]:
     """The template's rarest words in a text: a notice that lacks at most ``lack`` words has one of them."""
-    own, keys, covered = Counter(template), set(), 0
+    keys, covered = set(), 0
     for word in sorted(own, key=lambda w: (counts[w], w)):
         keys.add(word)
         covered += own[word]
@@ -83,33 +128,43 @@ def _keys(template: list[str], counts: Counter, lack: int) -> set[str]:
     return keys
 
 
-def find_notices(text: str | None, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
+def find_notices(text: str | None, templates: list[tuple[str, list[str], Counter]], coverage: float) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of every notice, in order; start and end are character offsets.
 
-    ``templates`` maps names to lower-cased words.  Where notices overlap, the
-    one with most aligned words is reported; the smaller name wins a tie.
+    ``templates`` has names, lower-cased words and their counts.  Where notices
+    overlap, the one with most aligned words is reported; a tie goes to the more
+    complete one, then to the smaller name.
     """
     words = [w.lower() for w in _WORD.findall(text or "")]
     counts = Counter(words)
     found = []
-    for name, template in templates.items():
+    for name, template, own in templates:
         size = len(template)
         least = max(1, ceil(coverage * size - 1e-9))
-        if sum(w in counts for w in template) < least:
+        if len(words) < least or sum(min(n, counts[w]) for w, n in own.items() if w in counts) < least:
             continue
-        keys, slack, done = _keys(template, counts, size - least), 2 + size // 4, 0
+        keys, slack, done, skip = _keys(own, counts, size - least), 2 + size // 4, 0, range(0)
+        places: dict[str, list[int]] = {}
+        for p, w in enumerate(template):
+            if w in keys:
+                places.setdefault(w, []).append(p)
         for i, word in enumerate(words):
             if word not in keys or i < done:
                 continue
-            for p in (p for p, w in enumerate(template) if w == word):
+            for p in places[word]:
                 first = max(done, i - p - slack)
+                if first in skip:
+                    continue
                 pairs = align(words[first : i - p + size + slack], template)
                 if len(pairs) >= least:
                     done = first + pairs[-1][0] + 1
                     found.append((len(pairs), name, len(pairs) / size, first + pairs[0][0], done - 1))
                     break
+                if size >= LONG:  # a window moved by n words aligns at most n more
+                    near = (least - len(pairs)) // 2
+                    skip = range(first - near, first + near + 1)
     kept: list[tuple] = []
-    for x in sorted(found, key=lambda x: (-x[0], x[1], x[3])):
+    for x in sorted(found, key=lambda x: (-x[0], -x[2], x[1], x[3])):
         if all(x[4] < y[3] or y[4] < x[3] for y in kept):
             kept.append(x)
     spans = [m.span() for m in _WORD.finditer(text or "")] if kept else []
@@ -122,10 +177,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
     A notice counts if at least ``coverage`` of its template's words align.
     Null, empty and license-free texts give no row; repeated rows are scanned
     each time; an empty table gives an empty table.  ``templates`` maps a name
-    to its wording; without it the built-in short notices are used.
+    to its wording; without it the built-in notices, file headers and whole texts are used.
     """
-    wording = {n: [w.lower() for w in _WORD.findall(t)] for n, t in (templates or TEMPLATES).items()}
-    wording = {n: w for n, w in wording.items() if w}
+    named = templates.items() if templates else built_in_wordings()
+    wording = [(n, w, Counter(w)) for n, w in ((n, [w.lower() for w in _WORD.findall(t)]) for n, t in named) if w]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -92,6 +92,19 @@ def test_notices_in_texts(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_whole_texts_headers_and_variants(spark):
+    whole = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    texts = {f"{n} text": t for n, t in whole.items()}
+    texts |= {f"{n} header": licenses.GNU_HEADER.format(*v) for n, v in licenses.GNU.items()}
+    texts |= {f"CC-{t}-{v} line": f"Licensed under CC {t} {v}." for t in licenses.CREATIVE_COMMONS for v in ("3.0", "4.0")}
+    names, noise = list(texts), prose(5, 3000)
+    docs = documents(spark, [(i, f"{noise}\n{texts[n]}\n{noise}") for i, n in enumerate(names)])
+    rows = licenses.scan_licenses(docs).collect()
+    assert sorted((names[r.id].split()[0], r.license) for r in rows) == sorted((n.split()[0],) * 2 for n in names)
+    for r in rows:
+        assert r.coverage == 1 and r.end_char - r.start_char > 0.95 * len(texts[names[r.id]].strip()) - 2
+
+
 def labelled(spark, n):
     """Made-up texts; the toxic ones hold one of two invented swear words."""
     rows = [(i, prose(i, 60) + (f" {('zorkel', 'blimpf')[i % 2]} " if i % 4 == 0 else " ") + prose(i + 10_000, 60)) for i in range(n)]
