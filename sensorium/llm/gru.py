@@ -6,7 +6,7 @@ Sequences are rows of a batch; the first input is the end mark of the text befor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -118,9 +118,11 @@ def train(w: dict[str, np.ndarray], tables: Iterable[np.ndarray], batch: int = 1
     return w
 
 
-def sequence_scores(w: dict[str, np.ndarray], sequences: Sequence[np.ndarray], end: int, lanes: int = 2048) -> np.ndarray:
+def sequence_scores(w: dict[str, np.ndarray], sequences: Sequence[np.ndarray], end: int, lanes: int = 2048, watch: Callable | None = None) -> np.ndarray:
     """Natural log-probability of every whole sequence of classes.
 
+    ``watch(states, which, t)`` is told the states that predict item ``t`` of the sequences ``which``.
+
     The longest go first, so that the rows still running are always the first
     ones of the batch; the state is carried from the first class to the last.
     """
@@ -137,6 +139,8 @@ def sequence_scores(w: dict[str, np.ndarray], sequences: Sequence[np.ndarray], e
         for t, n in enumerate(running):
             h, _ = step(w, h[:n], x[:n])
             x = flat[starts[:n] + t]
+            if watch:
+                watch(h, group[:n], t)
             score[:n] += log_probabilities(w, h)[np.arange(n), x]
         out[group] = score
     return out

@@ -1,9 +1,9 @@
 """Log-likelihood of whole documents under a recurrent language model.
 
 The output is factored by word classes: a gated recurrent network gives the next
-word's class from everything read so far, and corpus counts give the word within
-its class.  Classes gather words that keep the same company, so the state mostly
-learns what kind of text it is in.
+word's class from everything read so far, and a softmax over the words of that
+class, given the same state, the word.  Classes gather words that keep the same
+company.  Words too uncommon for a class of their kind take their corpus share.
 
 Counts and training cover every word of every training document.  For training,
 texts are cut into windows, and each round takes its share of them: every task
@@ -16,7 +16,7 @@ counts of the others come by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm import gru
+from sensorium.llm.class_words import ClassWords
 from sensorium.llm.scratch import materialize
 from sensorium.llm.words import lower_ascii, split_words
 
@@ -192,6 +193,39 @@ def _average(texts: DataFrame, weights: dict, classes: np.ndarray, turn: int) ->
     return out or weights
 
 
+def _learn_words(texts: DataFrame, weights: dict, classes: np.ndarray, model: ClassWords) -> np.ndarray:
+    """Word vectors after one pass over all windows: every task learns on its own, and the average counts by windows."""
+    shared = texts.sparkSession.sparkContext.broadcast((weights, classes, model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, classes, start = shared.value
+        own, used = replace(start, vectors=start.vectors.copy()), 0
+        for batch in batches:
+            table = text_windows(batch.column(0), len(classes) - 1)
+            table = table[np.random.default_rng(used).permutation(len(table))]
+            used += len(table)
+            for at in range(0, len(table), 1024):
+                rows = table[at : at + 1024]
+                h, states = np.zeros((len(rows), HIDDEN), np.float32), []
+                for t in range(WINDOW):
+                    h, _ = gru.step(weights, h, classes[np.maximum(rows[:, t], 0)])
+                    states.append(h)
+                own.learn(np.concatenate(states), rows[:, 1:].T.ravel())
+        if used:
+            moved = np.flatnonzero(own.vectors.any(axis=1))
+            values = pa.ListArray.from_arrays(pa.array(np.arange(len(moved) + 1) * HIDDEN, pa.int32()), pa.array(own.vectors[moved].ravel()))
+            # The row of word -1 tells the task's windows.
+            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([float(used)]), pa.array([[0.0] * HIDDEN], pa.list_(pa.float32()))], ["word", "n", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int32()), pa.array(np.full(len(moved), float(used))), values], ["word", "n", "vector"])
+
+    sums = [F.sum(F.col("n") * F.col("vector")[i]).alias(f"v{i}") for i in range(HIDDEN)]
+    learned = texts.mapInArrow(run, "word int, n double, vector array<float>").groupBy("word").agg(F.sum("n"), *sums)
+    rows = learned.toPandas().to_numpy(dtype=float)
+    out, word = np.zeros_like(model.vectors), rows[:, 0].astype(int)
+    out[word[word >= 0]] = rows[word >= 0, 2:] / max(1.0, rows[word < 0, 1].sum())
+    return out
+
+
 def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every row; scores are log10.
 
@@ -220,7 +254,6 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
 
     # Word numbers go on with "uncommon" and the end mark.
     classes = np.concatenate([vocabulary.classes, [vocabulary.rest, vocabulary.end]])
-    mass = np.bincount(vocabulary.classes, common + 1.0, CLASSES + 2)
     rest_mass = (total - common.sum()) + (words - len(common)) + 1.0
     prior = np.bincount(vocabulary.classes, common, CLASSES + 2) + 0.5
     prior[[vocabulary.rest, vocabulary.end]] += [total - common.sum(), texts]
@@ -228,7 +261,9 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     for turn in range(ROUNDS):
         weights = _average(lessons, weights, classes, turn)
 
-    in_class = np.concatenate([np.log10((common + 1.0) / mass[vocabulary.classes]), [-np.log10(rest_mass), 0.0]])
+    in_class = ClassWords.start(vocabulary.classes, common, HIDDEN, CLASSES)
+    in_class.vectors = _learn_words(lessons, weights, classes, in_class)
+    rest_share = -np.log10(rest_mass)
     in_corpus = np.concatenate([np.log10(common + 1.0), [0.0, np.log10(texts + 1.0)]])
     scorer = spark.sparkContext.broadcast((classes, weights, in_class, in_corpus))
 
@@ -236,8 +271,26 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
         classes, weights, in_class, in_corpus = scorer.value
         for batch in batches:
             ids = [x.values.to_numpy() for x in batch.column(2)]
-            score = gru.sequence_scores(weights, [classes[i] for i in ids], len(weights["prior"]) - 1) / np.log(10)
-            score += [in_class[i].sum() for i in ids]
+            words = np.zeros(len(ids))
+            seen: list[tuple] = []
+
+            def add_words() -> None:
+                if seen:
+                    states, which, numbers = (np.concatenate(x) for x in zip(*seen))
+                    np.add.at(words, which, in_class.log_shares(states, numbers))
+                    seen.clear()
+
+            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+            starts = np.cumsum([0, *map(len, ids)])
+
+            def watch(states: np.ndarray, which: np.ndarray, t: int) -> None:
+                seen.append((states, which, flat[starts[which] + t]))
+                if len(seen) >= 64:
+                    add_words()
+
+            score = gru.sequence_scores(weights, [classes[i] for i in ids], len(weights["prior"]) - 1, watch=watch)
+            add_words()
+            score = (score + words) / np.log(10) + [rest_share * (i == len(classes) - 2).sum() for i in ids]
             base = pa.array([in_corpus[i].sum() for i in ids], pa.float64())
             columns = [batch.column(0), batch.column(1), pa.array([len(i) for i in ids], pa.int64()), batch.column(3), base, pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_rare", "base", "score"])

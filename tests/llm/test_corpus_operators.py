@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorium.llm import decontamination, gru, language_model, mixing, neighbours, preferences
+from sensorium.llm.class_words import ClassWords
 from tests.llm.helpers import documents, prose
 
 
@@ -189,6 +190,22 @@ def test_batched_scores_equal_one_text_at_a_time():
     assert gru.sequence_scores(w, texts, 5, lanes=2) == pytest.approx(want, abs=1e-3)
 
 
+def test_words_of_a_class_depend_on_the_state():
+    rng = np.random.default_rng(0)
+    classes, counts = np.array([1, 0, 1, 0, 1]), np.array([9, 7, 5, 3, 1])
+    model = ClassWords.start(classes, counts, 2, 3)
+    state = np.array([[1.0, 0.0], [0.0, 1.0]], np.float32)
+    assert np.exp(model.log_shares(state, np.array([0, 3]))) == pytest.approx([10 / 18, 4 / 12])
+    side = rng.integers(0, 2, 4000)
+    model.learn(state[side], np.where(side == 0, 0, 2))  # of class 1, one word follows each state
+    for h in state:
+        for c in (0, 1):
+            own = np.flatnonzero(classes == c)
+            assert np.exp(model.log_shares(np.tile(h, (len(own), 1)), own)).sum() == pytest.approx(1, abs=1e-5)
+    assert np.exp(model.log_shares(state, np.array([0, 2]))).min() > 0.8
+    assert model.log_shares(state, np.array([5, -1])).tolist() == [0, 0]
+
+
 def test_windows_hold_every_word_after_the_one_before_it():
     window, end = language_model.WINDOW, 999
     texts = [list(range(n)) + [end] for n in (0, 5, window - 1, window, 3 * window + 7)]
