@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import decontamination, language_model, licenses, mixing, neighbours, simhash, token_counts, toxicity, url_filter
+from sensorium.llm import bpe, decontamination, language_model, licenses, manifest, mixing, neighbours, phrases, simhash, token_counts, toxicity, url_filter
+from sensorium.llm.words import lower_ascii
 from sensorium.sources.tables import read_table
 
 #: Hosts and sections that a crawl keeps or leaves out.
@@ -88,3 +89,29 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-likelihood of every document, learned from the six sevenths that are not held out."""
     scores = language_model.score_documents(read_table(spark, base_dir, "documents"), ~_in_fold(7, 2))
     return scores.select(F.col("id").alias("doc_id"), _in_fold(7, 2, "id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words attract each other most."""
+    return phrases.mine_phrases(read_table(spark, base_dir, "documents"))
+
+
+def token_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, to compare tokenizer versions."""
+    encoded = bpe.encode_texts(read_table(spark, base_dir, "documents"), "byte_bpe_50k.json")
+    both = bpe.decode_tokens(encoded, "byte_bpe_50k.json")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return both.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's Merkle proof, and whether it still holds after a third of the texts were lower-cased."""
+    docs = read_table(spark, base_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    now = F.when(altered, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", manifest.hash_fields(*fields, F.col("text")).alias("digest"), manifest.hash_fields(*fields, now).alias("now"))
+    proofs = manifest.prove_rows(leaves)
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    proofs = proofs.withColumn("proof_sha256", F.sha2(siblings, 256)).withColumn("folded_root", manifest.fold(F.col("now"), F.col("path")))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
