@@ -112,7 +112,7 @@ def build_tiers(entries: DataFrame) -> tuple[list[Tier], DataFrame]:
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("number")
-        levels = LEVELS if table["n"][0].as_py() > SEGMENT else height(len(table))
+        levels = LEVELS if table["segment"][0].as_py() else height(len(table))  # the first segment is full unless it is the only one
         nodes = append_log(table["digest"].to_pylist(), levels)
         row = {"tree": table["tree"][0], "segment": table["segment"][0], "leaves": len(table), "levels": levels, "nodes": nodes}
         return pa.table({name: [value] for name, value in row.items()}, schema=pa.schema(
@@ -121,8 +121,7 @@ def build_tiers(entries: DataFrame) -> tuple[list[Tier], DataFrame]:
 
     tiers = []
     while True:
-        sizes = entries.groupBy("tree").agg(F.count("*").alias("n"))
-        dealt = entries.select("tree", "number", "digest", F.expr(f"number div {SEGMENT}").alias("segment")).join(sizes, "tree")
+        dealt = entries.select("tree", "number", "digest", F.expr(f"number div {SEGMENT}").alias("segment"))
         log = dealt.groupBy("tree", "segment").applyInArrow(build, "tree string, segment long, leaves int, levels int, nodes array<string>")
         tiers.append(Tier(entries, materialize(log, "manifest-log")))
         entries = tiers[-1].log.select("tree", F.col("segment").alias("number"), F.element_at("nodes", -1).alias("digest"))
@@ -135,23 +134,26 @@ def _extract(entries: pa.Table, log: pa.Table) -> pa.Table:
     segment = log.to_pylist()[0]
     paths = [read_path(segment["nodes"], n % SEGMENT, segment["leaves"], segment["levels"]) + segment["above"] for n in entries["number"].to_pylist()]
     kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
-    return entries.drop_columns("segment").append_column("path", pa.array(paths, kind))
+    roots = pa.array([segment["subroot"]] * len(entries), pa.string())
+    return entries.drop_columns("segment").append_column("subroot", roots).append_column("path", pa.array(paths, kind))
 
 
 def add_paths(tiers: list[Tier], above: DataFrame | None = None) -> DataFrame:
-    """The lowest tier's entries with ``path``, their siblings level by level up to the root.
+    """The lowest tier's entries with ``subroot``, their tree's root, and ``path``, their siblings level by level up to the top.
 
     ``above`` (tree, path) continues the paths of each tree beyond its root.
     """
+    roots = tiers[-1].log.select("tree", "segment", F.element_at("nodes", -1).alias("subroot"))
     if above is None:
-        above = tiers[-1].log.select("tree", F.array().cast(PATH).alias("path")).distinct()
-    above = above.select("tree", F.lit(0).cast("long").alias("segment"), F.col("path").alias("above"))
+        above = roots.withColumn("above", F.array().cast(PATH))
+    else:
+        above = roots.join(above.withColumnRenamed("path", "above"), "tree")
     for tier in reversed(tiers):
         entries = tier.entries.withColumn("segment", F.expr(f"number div {SEGMENT}"))
         logs = tier.log.join(above, ["tree", "segment"])
-        schema = tier.entries.schema.simpleString()[len("struct<") : -1] + f", path {PATH}"
+        schema = tier.entries.schema.simpleString()[len("struct<") : -1] + f", subroot string, path {PATH}"
         proved = entries.groupBy("tree", "segment").cogroup(logs.groupBy("tree", "segment")).applyInArrow(_extract, schema)
-        above = proved.select("tree", F.col("number").alias("segment"), F.col("path").alias("above"))
+        above = proved.select("tree", F.col("number").alias("segment"), "subroot", F.col("path").alias("above"))
     return proved
 
 
@@ -182,6 +184,5 @@ def prove_rows(rows: DataFrame, id_col: str = "doc_id", tree_col: str = "lang",
     paths = materialize(add_paths(top).select(F.col("name").alias("tree"), "path"), "manifest-paths")
 
     root = roots.first()
-    trees[0].entries = trees[0].entries.join(subroots.withColumnRenamed("digest", "subroot"), "tree")
     proved = add_paths(trees, paths)
     return proved.select("id", *[F.col("kept")[c].alias(c) for c in others], F.col("digest").alias("leaf"), "subroot", F.lit(root and root.digest).cast("string").alias("root"), "path")
