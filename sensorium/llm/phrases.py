@@ -33,7 +33,7 @@ from sensorium.llm.automata import CountAutomaton, Phrase, union
 from sensorium.llm.scratch import materialize
 
 #: Characters of text that a task counts together.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: The bitmap of frequent words and pairs has 2 ** BITS bits (8 MB).
 BITS = 26
 #: Bytes of text per prefix range.  Its share of the frequent phrases is below 5 * RANGE_BYTES / (2 * min_count) on average.
@@ -219,5 +219,5 @@ def mine_phrases(
     # A phrase within a longer one occurs as often as the next longer phrase between them, so one step is enough.
     covered = scored.select("lang", F.explode("within").alias("phrase")).distinct()
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(best).cast("long"))
-    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
