@@ -31,8 +31,10 @@ LEAF = 1024
 WINDOW = 4
 #: Characters of text encoded together.
 BATCH = 4 << 20
+#: Distinct pieces encoded in one call, which makes a large object for each.
+CALL = 20_000
 #: Distinct pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 # A space that no other white space precedes begins a new token.
 _CUT = re.compile(r"(?<=\S) ")
@@ -54,8 +56,17 @@ def cut_pieces(text: str) -> list[str]:
     return [first, *map(" ".__add__, rest)]
 
 
-class Codec:
-    """Encodes and decodes with one byte-level BPE tokenizer file."""
+def token_letters(spec: dict) -> list[str]:
+    """The byte letters of every token id of a tokenizer file; added tokens stand for themselves."""
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (max(ids.values()) + 1)
+    for name, i in ids.items():
+        names[i] = name
+    return names
+
+
+class Encoder:
+    """Encodes with one byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
@@ -70,10 +81,7 @@ class Codec:
             raise ValueError(f"{path} has added tokens that depend on the white space around them")
         self.added = {t["content"]: t["id"] for t in added}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
-        values = {letter: byte for byte, letter in enumerate(byte_letters())}
-        names = [self.whole.id_to_token(i) or "" for i in range(max(self.whole.get_vocab().values()) + 1)]
-        self.letters = names
-        self.bytes = pa.array([bytes(values[c] for c in t) if all(c in values for c in t) else t.encode() for t in names], pa.binary())
+        self.letters = token_letters(spec)
         self._forget()
 
     def _leaf(self, letters: str) -> list[int]:
@@ -119,10 +127,11 @@ class Codec:
         new = [p for p in pieces if p not in self.known]
         short = [p for p in new if len(p) <= LONG_PIECE]
         long = [p for p in new if len(p) > LONG_PIECE]
-        found = [e.ids for e in self.whole.encode_batch_fast(short, add_special_tokens=False)] + [self._encode_long(p) for p in long]
+        calls = (self.whole.encode_batch_fast(short[i : i + CALL], add_special_tokens=False) for i in range(0, len(short), CALL))
+        found = [np.array(e.ids, np.int32) for call in calls for e in call] + [np.array(self._encode_long(p), np.int32) for p in long]
         self.known.update(zip(short + long, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
-        self.store = np.concatenate([self.store, np.fromiter(chain.from_iterable(found), np.int32)])
+        self.store = np.concatenate([self.store, *found])
 
     def _forget(self) -> None:
         """Piece k has the tokens ``store[starts[k] : starts[k + 1]]``."""
@@ -147,6 +156,16 @@ class Codec:
             out.append(pa.ListArray.from_arrays(pa.array(ends[texts_end].astype(np.int32)), pa.array(ids)))
         return pa.concat_arrays(out)
 
+
+class Decoder:
+    """The bytes of every token of a byte-level BPE file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            names = token_letters(json.load(file))
+        values = {letter: byte for byte, letter in enumerate(byte_letters())}
+        self.bytes = pa.array([bytes(values[c] for c in t) if all(c in values for c in t) else t.encode() for t in names], pa.binary())
+
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of every row of ids; bytes that are no UTF-8 become U+FFFD."""
         stored = self.bytes.take(ids.flatten())
@@ -156,10 +175,21 @@ class Codec:
         return [str(data[starts[a] : starts[b]], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
-@lru_cache(maxsize=2)
-def _codec(path: str) -> Codec:
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-    return Codec(path)
+    return Encoder(path)
+
+
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in short ones, so that a task holds the tokens of few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
 def _path(tokenizer: str, folder: str | None) -> str:
@@ -176,9 +206,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, folder: str | None = None, id_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(_path(tokenizer, folder))
-        for batch in batches:
-            ids = codec.encode([t or "" for t in batch.column(1).to_pylist()])
+        encoder = _encoder(_path(tokenizer, folder))
+        for batch in _slices(batches):
+            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -193,9 +223,9 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, folder: str | None = None)
     place = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(_path(tokenizer, folder))
-        for batch in batches:
-            texts = pa.array(codec.decode(batch.column(place)), pa.string())
+        decoder = _decoder(_path(tokenizer, folder))
+        for batch in _slices(batches):
+            texts = pa.array(decoder.decode(batch.column(place)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, encoded.schema.simpleString()[len("struct<") : -1] + ", decoded string")

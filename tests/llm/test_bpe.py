@@ -24,39 +24,44 @@ def library():
     return Tokenizer.from_file(os.path.join(folder, FILE))
 
 
+@pytest.fixture(scope="module")
+def decoder(library):
+    return bpe.Decoder(os.path.join(os.environ["TOKENIZER_DIR"], FILE))
+
+
 @pytest.fixture
-def codec(library, monkeypatch):
+def encoder(library, monkeypatch):
     monkeypatch.setattr(bpe, "LONG_PIECE", 30)
     monkeypatch.setattr(bpe, "LEAF", 7)
     monkeypatch.setattr(bpe, "REMEMBERED", 2000)
     monkeypatch.setattr(bpe, "BATCH", 3000)
-    return bpe.Codec(os.path.join(os.environ["TOKENIZER_DIR"], FILE))
+    return bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], FILE))
 
 
 PARTS = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", chr(0x2003), "a", "don't", "'s", "'", "12", "3,4", "<|endoftext|>", "<|", "Ünï", "!?", "x" * 50, chr(0x4E2D), chr(0x1F600), "é"]
 
 
-def test_texts_are_encoded_like_the_library(library, codec):
+def test_texts_are_encoded_like_the_library(library, encoder, decoder):
     r = random.Random(1)
     texts = ["", *("".join(r.choices(PARTS, k=r.randint(0, 30))) for _ in range(4000))]
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert codec.encode(texts).to_pylist() == want
-    assert codec.decode(pa.array(want, pa.list_(pa.int32()))) == [library.decode(ids, skip_special_tokens=False) for ids in want] == texts
+    assert encoder.encode(texts).to_pylist() == want
+    assert decoder.decode(pa.array(want, pa.list_(pa.int32()))) == [library.decode(ids, skip_special_tokens=False) for ids in want] == texts
 
 
-def test_unsplit_texts_are_joined_exactly(library, codec):
+def test_unsplit_texts_are_joined_exactly(library, encoder):
     r = random.Random(2)
     for letters in ("ab", "abcdehinostu", "=-", "0123456789", chr(0x4E2D) + chr(0x6587) + "é", " "):
         for length in (29, 31, 500, 20_000):
             text = "".join(r.choices(letters, k=length))
-            assert codec.encode([text]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+            assert encoder.encode([text]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
-def test_any_ids_decode_like_the_library(library, codec):
+def test_any_ids_decode_like_the_library(library, decoder):
     r = random.Random(3)
     rows = [[r.randrange(library.get_vocab_size()) for _ in range(r.randint(0, 9))] for _ in range(3000)]
-    assert codec.decode(pa.array(rows, pa.list_(pa.int32()))) == [library.decode(ids, skip_special_tokens=False) for ids in rows]
-    assert codec.decode(pa.array([None, [], [0]], pa.list_(pa.int32()))) == ["", "", "!"]
+    assert decoder.decode(pa.array(rows, pa.list_(pa.int32()))) == [library.decode(ids, skip_special_tokens=False) for ids in rows]
+    assert decoder.decode(pa.array([None, [], [0]], pa.list_(pa.int32()))) == ["", "", "!"]
 
 
 def test_rows_make_the_round_trip(spark, library):
