@@ -76,47 +76,39 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean
     return ratio, np.abs(ratio) / np.sqrt(1 / p + 1 / q)
 
 
-def fit(grams: list[np.ndarray], labels: np.ndarray, steps: int = 300, penalty: float = 1e-5) -> Model:
-    """Logistic regression on log-count ratios by accelerated gradient descent.
+def choose_features(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets whose rates differ most surely between the classes, and their log-count ratios."""
+    ratio, sure = log_count_ratios(toxic, clean, n_toxic, n_clean)
+    chosen = np.sort(np.argsort(-sure, kind="stable")[:MAX_FEATURES])
+    return chosen, ratio[chosen]
 
-    Without examples of both classes every text gets the share of label 1, or
-    one half without any example.
+
+def fit(features: list[np.ndarray], labels: np.ndarray, r: np.ndarray, steps: int = 300, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on log-count ratios, by accelerated gradient descent.
+
+    Every text is given by the numbers of its features; feature i has the value ``r[i]``.
     """
     y = labels.astype(np.float64)
-    n_toxic, n = int(y.sum()), len(y)
-    if not n_toxic or n_toxic == n:
-        share = (n_toxic + 0.5) / (n + 1)
-        return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    toxic, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for g, label in zip(grams, labels):
-        (toxic if label else clean)[g] += 1
-    ratio, sure = log_count_ratios(toxic, clean, n_toxic, n - n_toxic)
-    chosen = np.argsort(-sure, kind="stable")[:MAX_FEATURES]
-    place = np.full(BUCKETS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    parts = [p[p >= 0] for p in (place[g] for g in grams)]
-    rows = np.repeat(np.arange(n), [len(p) for p in parts])
-    cols = np.concatenate(parts)
-    r = ratio[chosen]
+    n, n_toxic = len(y), y.sum()
+    rows = np.repeat(np.arange(n), [len(f) for f in features])
+    cols = np.concatenate(features)
     values = r[cols]
     # The largest eigenvalue of X'X / n bounds the curvature; a few power steps find it.
-    v = np.ones(len(chosen))
+    v = np.ones(len(r))
     for _ in range(15):
         v /= np.linalg.norm(v) or 1.0
-        v = np.bincount(cols, values * np.bincount(rows, values * v[cols], n)[rows], len(chosen)) / n
+        v = np.bincount(cols, values * np.bincount(rows, values * v[cols], n)[rows], len(r)) / n
     rate = 1 / (0.3 * np.linalg.norm(v) + 0.25 + penalty)
-    w, b = np.zeros(len(chosen)), np.log(n_toxic / (n - n_toxic))
+    w, b = np.zeros(len(r)), np.log(n_toxic / (n - n_toxic))
     w0, b0 = w, b
     for step in range(steps):
         ahead, ahead_b = w + step / (step + 3) * (w - w0), b + step / (step + 3) * (b - b0)
         w0, b0 = w, b
         z = np.bincount(rows, values * ahead[cols], n) + ahead_b
         error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - y
-        w = ahead - rate * (np.bincount(cols, values * error[rows], len(chosen)) / n + penalty * ahead)
+        w = ahead - rate * (np.bincount(cols, values * error[rows], len(r)) / n + penalty * ahead)
         b = ahead_b - rate * error.mean()
-    weights = np.zeros(BUCKETS, np.float32)
-    weights[chosen] = w * r
-    return Model(weights, float(b))
+    return w, float(b)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> Model:
@@ -124,35 +116,54 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     At most ``max_rows`` labelled ids are used, those with the smallest hashes.
     Other labels, ids and texts that are null, and repeated labels that disagree
-    are left out.  The n-grams are taken where the texts lie; one task fits.
+    are left out.  Without examples of both classes every text gets the share of
+    label 1, or one half without any example.
+
+    Tasks count in how many texts of each class every n-gram bucket occurs, and
+    Spark adds the counts up.  Only then are the texts read as features, so the
+    one task that fits holds at most ``max_rows`` times ``MAX_FEATURES`` small
+    numbers, however long the texts are.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("low"), F.max(label_col).alias("label"))
     ids = docs.select(F.col(id_col).alias("id")).join(known.where("low = label"), "id").groupBy("id").agg(F.max("label").alias("label"))
     sample = materialize(hashed_sample(materialize(ids, "labelled-ids"), "id", max_rows), "labelled-sample")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    texts = texts.join(F.broadcast(sample), "id")
+    texts = materialize(texts.join(F.broadcast(sample), "id"), "labelled-texts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, BUCKETS + 1), np.int64)  # the last column counts texts
+        for batch in batches:
+            for text, label in zip(batch.column(1), batch.column(2).to_pylist()):
+                found[label, distinct_grams(text.as_py())] += 1
+                found[label, BUCKETS] += 1
+        used = np.flatnonzero(found.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[1, used]), pa.array(found[0, used])], ["bucket", "toxic", "clean"])
+
+    # One row for each bucket at most, whatever the number of texts.
+    counts = texts.mapInArrow(count, "bucket long, toxic long, clean long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
+    toxic, clean = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
+    toxic[counts["bucket"].to_numpy()], clean[counts["bucket"].to_numpy()] = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+    n_toxic, n_clean = int(toxic[BUCKETS]), int(clean[BUCKETS])
+    weights = np.zeros(BUCKETS, np.float32)
+    if not n_toxic or not n_clean:
+        return Model(weights, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
+    chosen, ratio = choose_features(toxic[:BUCKETS], clean[:BUCKETS], n_toxic, n_clean)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [distinct_grams(t.as_py()).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2).cast(pa.int32()), pa.array(grams, pa.binary())], ["id", "label", "grams"])
+            grams = [np.searchsorted(chosen, np.intersect1d(chosen, distinct_grams(t.as_py()), True)).astype(np.int32).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2).cast(pa.int32()), pa.array(grams, pa.binary())], ["id", "label", "features"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(i, y, g) for b in batches for i, y, g in zip(*(c.to_pylist() for c in b.columns))]
+        rows = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
         rows.sort(key=lambda x: (x[0], x[2]))  # the same model whatever order the rows arrive in
-        model = fit([np.frombuffer(g, np.int32) for *_, g in rows], np.array([y for _, y, _ in rows]))
-        used = np.flatnonzero(model.weights).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([used.tobytes()]), pa.array([model.weights[used].tobytes()]), pa.array([model.bias])], ["buckets", "weights", "bias"]
-        )
+        w, bias = fit([np.frombuffer(f, np.int32) for *_, f in rows], np.array([y for _, y, _ in rows]), ratio)
+        yield pa.RecordBatch.from_arrays([pa.array([w.tolist()]), pa.array([bias])], ["w", "bias"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    grams = texts.mapInArrow(extract, f"id {kind}, label int, grams binary")
-    row = grams.repartition(1).mapInArrow(train, "buckets binary, weights binary, bias double").first()
-    weights = np.zeros(BUCKETS, np.float32)
-    if row is None:
-        return Model(weights, 0.0)
-    weights[np.frombuffer(row.buckets, np.int32)] = np.frombuffer(row.weights, np.float32)
+    features = texts.mapInArrow(extract, f"id {kind}, label int, features binary")
+    row = features.repartition(1).mapInArrow(train, "w array<double>, bias double").first()
+    weights[chosen] = np.array(row.w) * ratio
     return Model(weights, row.bias)
 
 

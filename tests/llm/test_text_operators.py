@@ -133,6 +133,35 @@ def test_a_score_depends_on_the_whole_text_and_counts_grams_once(monkeypatch):
     assert set(toxicity.distinct_grams(late)) == whole
 
 
+def test_log_count_ratios_equal_plain_counting(spark, monkeypatch):
+    docs, labels = labelled(spark, 60)
+    seen = {}
+    choose = toxicity.choose_features
+    monkeypatch.setattr(toxicity, "choose_features", lambda *counts: seen.setdefault("chosen", choose(*counts)))
+    toxicity.fit_toxicity(docs.repartition(5), labels)
+    marked = {r.doc_id: r.toxic for r in labels.collect()}
+    texts = [(" " + " ".join(r.text.lower().split()) + " ", marked[r.doc_id]) for r in docs.collect() if marked.get(r.doc_id) in (0, 1)]
+    n = [sum(y == c for _, y in texts) for c in (0, 1)]
+    share = n[1] / len(texts)
+    chosen, ratios = seen["chosen"]
+    places = dict(zip(chosen.tolist(), ratios))
+    holders = {}
+    for k, (text, y) in enumerate(texts):
+        for size in toxicity.ORDERS:
+            for i in range(len(text) - size + 1):
+                holders.setdefault(text[i : i + size], set()).add((k, y))
+    checked = 0
+    for gram, found in holders.items():
+        h = 0x811C9DC5
+        for byte in gram.encode():
+            h = (h ^ byte) * 0x01000193 % 2**32
+        place = (h ^ (h >> 15)) % toxicity.BUCKETS
+        toxic, clean = sum(y for _, y in found) + share, sum(1 - y for _, y in found) + 1 - share
+        want = np.log(toxic / (n[1] + share)) - np.log(clean / (n[0] + 1 - share))
+        checked += place in places and abs(places[place] - want) < 1e-9
+    assert checked > 0.95 * len(chosen)  # the rest share a bucket with another n-gram
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, ""), (None, "a"), (3, "b"), (3, "b")])
     labels = spark.createDataFrame([(1, 1), (3, None), (9, 0), (None, 1), (2, 5)], "doc_id long, toxic int")
