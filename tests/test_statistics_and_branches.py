@@ -66,7 +66,7 @@ def test_trees_do_not_depend_on_input_order_or_partitions(spark):
     rng = np.random.default_rng(3)
     rows = [(0, i, int(x[0] + rng.normal(scale=0.2) > 0.5), i % 5 == 0, x.tolist()) for i, x in enumerate(rng.uniform(size=(400, 5)))]
     df = spark.createDataFrame(rows, "round int, series_id bigint, label int, is_val boolean, features array<double>")
-    settings = tr.TreeSettings(max_trees=8, max_depth=3, min_leaf=5, rows_per_task=100)
+    settings = tr.TreeSettings(max_trees=8, max_leaves=8, min_leaf=5, rows_per_task=100)
     scores = []
     for data in (df.repartition(3), df.repartition(7).orderBy(F.desc("series_id"))):
         held = tr.score_rows(tr.fit_rounds(data, [0], settings), data.where("is_val"), ["series_id"], per_round_filter=True)
@@ -116,7 +116,7 @@ def test_pooled_filters_and_round_means(spark, sf001):
 
 
 def test_whole_run_blends_what_the_branches_wrote(spark, sf001, tmp_path):
-    trees = tr.TreeSettings(max_trees=3, max_depth=2)
+    trees = tr.TreeSettings(max_trees=3, max_leaves=4)
     heads = sm.SequenceSettings(filters=8, chunk_iterations=2, max_iterations=4)
     blend = {r.series_id: r.score for r in sequence_branch.blended_predictions(spark, sf001, str(tmp_path / "out"), trees, heads).collect()}
     read = lambda name: {r.Id: r.Predicted for r in spark.read.csv(str(tmp_path / "out" / name), header=True, schema="Id long, Predicted double").collect()}
