@@ -53,22 +53,30 @@ def long_readings(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
     )
 
 
-def value_counts(steps: DataFrame, channels: Sequence[str], nonzero: bool = False) -> DataFrame:
+def value_counts(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
     """(keys..., channel, value, n): how many steps hold each reading; -0.0 counts as 0.0."""
     keys = _keys(steps)
     long = long_readings(steps, channels).withColumn("value", F.col("value") + F.lit(0.0))
-    if nonzero:
-        long = long.filter(F.col("value") != F.lit(0.0))
     return long.groupBy(*keys, "channel", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def modes_long(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """(keys..., channel, mode) for channels with at least one reading."""
-    keys = _keys(steps)
+def ranked_counts(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """``value_counts`` with ``cum``, the non-zero readings up to each value.
+
+    The sorted counts are stored once; modes, totals and medians all come from
+    them, so the steps are counted a single time.
+    """
     counts = value_counts(steps, channels)
-    return counts.groupBy(*keys, "channel").agg(
-        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode")
-    )
+    return range_running_sums(counts, [*_keys(steps), "channel"], ["value"], weights={"cum": _nonzero_count()})
+
+
+def _nonzero_count() -> Column:
+    return F.when(F.col("value") != F.lit(0.0), F.col("n")).otherwise(F.lit(0).cast("long"))
+
+
+def modes_long(counts: DataFrame) -> DataFrame:
+    """(keys..., channel, mode) from value counts, for channels with at least one reading."""
+    return counts.groupBy(*_keys(counts), "channel").agg(F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"))
 
 
 def _channel_grid(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -80,7 +88,7 @@ def _channel_grid(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
 def series_mode(steps: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """(keys..., channel, value) for every series and channel; NULL when all missing."""
     keys = _keys(steps)
-    modes = modes_long(steps, channels)
+    modes = modes_long(value_counts(steps, channels))
     return (
         _channel_grid(steps, channels)
         .join(modes, [*keys, "channel"], "left")
@@ -156,17 +164,15 @@ def series_length(steps: DataFrame) -> DataFrame:
 # --- median -----------------------------------------------------------------
 
 
-def medians_by_rank(steps: DataFrame, channels: Sequence[str], nonzero: bool = True) -> DataFrame:
-    """Exact medians (mean of the two middle values), spread over tasks.
+def nonzero_medians(ranked: DataFrame) -> DataFrame:
+    """(keys..., channel, value): exact medians of non-zero readings from ``ranked_counts``, spread over tasks.
 
-    Value counts per (series, channel, value), running counts by value via
-    range partitioning, then the rows holding the middle ranks.
+    Only the rows that hold the middle ranks are kept; an even count gives the
+    mean of the two middle values.
     """
-    keys = _keys(steps)
-    counts = value_counts(steps, channels, nonzero=nonzero)
-    cum = range_running_sums(counts, [*keys, "channel"], ["value"], weights={"cum": F.col("n")})
-    totals = counts.groupBy(*keys, "channel").agg(F.sum("n").alias("total"))
-    j = cum.join(totals, [*keys, "channel"])
+    keys = _keys(ranked)
+    totals = ranked.groupBy(*keys, "channel").agg(F.sum(_nonzero_count()).alias("total"))
+    j = ranked.where(F.col("value") != F.lit(0.0)).join(totals, [*keys, "channel"])
     lo_rank = F.floor((F.col("total") - 1) / 2)  # 0-based middle ranks
     hi_rank = F.ceil((F.col("total") - 1) / 2)
     start = F.col("cum") - F.col("n")  # 0-based rank of the first copy of value
@@ -186,27 +192,17 @@ def medians_by_rank(steps: DataFrame, channels: Sequence[str], nonzero: bool = T
 def series_nonzero_median(steps: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """(keys..., channel, value): median of the non-zero readings; NULL when none."""
     keys = _keys(steps)
-    medians = medians_by_rank(steps, channels)
+    medians = nonzero_medians(ranked_counts(steps, channels))
     return _channel_grid(steps, channels).join(medians, [*keys, "channel"], "left").select(*keys, "channel", "value")
 
 
-def median_columns(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """One row per series with ``median_{channel}`` columns."""
-    keys = _keys(steps)
-    return medians_by_rank(steps, channels).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("channel") == channel_id(c), F.col("value"))).alias(f"median_{c}") for c in channels]
-    )
-
-
 # --- feature vectors ----------------------------------------------------------
 
 
-def _mode_columns(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
-    keys = _keys(steps)
-    modes = modes_long(steps, channels)
-    return modes.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("channel") == channel_id(c), F.col("mode"))).alias(f"mode_{c}") for c in channels]
-    )
+def _columns(long: DataFrame, value: str, prefix: str, channels: Sequence[str]) -> DataFrame:
+    """One row per series with a column ``{prefix}_{channel}`` for every channel."""
+    picked = [F.max(F.when(F.col("channel") == channel_id(c), F.col(value))).alias(f"{prefix}_{c}") for c in channels]
+    return long.groupBy(*_keys(long)).agg(*picked)
 
 
 def series_features(
@@ -223,9 +219,10 @@ def series_features(
     keys = _keys(steps)
     stats = ["variance", "first", "last"] + (["nonzero_mean", "max", "missing"] if extended else [])
     wide = wide_stats(steps, stats, channels, with_length=True)
-    joined = wide.join(_mode_columns(steps, channels), keys, "left")
+    counts = ranked_counts(steps, channels) if extended else value_counts(steps, channels)
+    joined = wide.join(_columns(modes_long(counts), "mode", "mode", channels), keys, "left")
     if extended:
-        joined = joined.join(median_columns(steps, channels), keys, "left")
+        joined = joined.join(_columns(nonzero_medians(counts), "value", "median", channels), keys, "left")
     slots: list[Column] = (
         [F.col(f"mode_{c}") for c in channels]
         + [F.col(f"variance_{c}") for c in channels]

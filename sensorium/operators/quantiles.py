@@ -36,7 +36,7 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     cum = range_running_sums(counts, group_cols, ["_v"], weights={"_cum": F.col("_n")}, partitions=partitions)
-    totals = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_total"))
+    totals = cum.groupBy(*group_cols).agg(F.sum("_n").alias("_total"))  # from the stored counts
     j = cum.join(totals, group_cols)
     start = F.col("_cum") - F.col("_n")
 

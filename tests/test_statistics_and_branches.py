@@ -39,6 +39,13 @@ def test_infinite_readings_leave_a_finite_mean_at_any_partitioning(spark):
     assert all((r.n, r.mean, r.var) == (0, None, None) for r in none)
 
 
+def test_huge_readings_do_not_overflow(spark):
+    rows = [(1.7e308, 1.7e308, 1e308, 3e200), (1.7e308, -1.7e308, 1.7e308, 1e200)]
+    stats = network.channel_stats(spark.createDataFrame(rows, "c0 double, c1 double, c2 double, c3 double"), ["c0", "c1", "c2", "c3"])
+    got = {r.channel: (r.mean, r.var) for r in stats.collect()}
+    assert got == {0: (1.7e308, 0.0), 1: (0.0, float("inf")), 2: (pytest.approx(1.35e308), float("inf")), 3: (pytest.approx(2e200), float("inf"))}
+
+
 def test_crowded_scores_keep_their_order(spark):
     rows = [(0, int(i >= 50), 0.5 + i * 1e-9) for i in range(100)] + [(1, i % 2, 0.25) for i in range(50)] + [(2, 1, 0.1)]
     got = {r.g: r.auc for r in metrics.histogram_auc(spark.createDataFrame(rows, "g int, label int, score double"), ["g"]).collect()}
