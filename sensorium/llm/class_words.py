@@ -13,10 +13,24 @@ import numpy as np
 
 #: States looked at together, so that the table of a large class stays small.
 CHUNK = 256
+#: Words in the first, second and every further class of a group: what comes often has a small softmax.
+SIZES = (32, 128, 512)
 #: How strongly a word's vector is held back until the word has been seen often.
 INERTIA = 100.0
 
 
+def split_classes(groups: np.ndarray, sizes: tuple[int, ...] = SIZES) -> np.ndarray:
+    """Classes that lie within one group each.  Words come commonest first, and a group's commonest share its smallest class."""
+    order = np.argsort(groups, kind="stable")
+    own = groups[order]
+    place = np.arange(len(own)) - np.searchsorted(own, own)
+    ends = np.cumsum(sizes[:-1])
+    part = np.searchsorted(ends, place, "right") + np.maximum(place - ends[-1], 0) // sizes[-1]
+    out = np.empty(len(own), np.int64)
+    out[order] = np.cumsum((np.diff(own, prepend=-1) != 0) | (np.diff(part, prepend=0) != 0)) - 1
+    return out
+
+
 @dataclass
 class ClassWords:
     """Words sorted by class: ``order[bounds[c]:bounds[c + 1]]`` are those of class ``c``, and ``place`` is where a word stands."""
@@ -47,24 +61,27 @@ class ClassWords:
                 own = by_class[i : min(i + CHUNK, ends[c + 1])]
                 yield at[own], slice(self.bounds[c], self.bounds[c + 1]), places[own] - self.bounds[c]
 
-    def _shares(self, states: np.ndarray, part: slice) -> tuple[np.ndarray, np.ndarray]:
-        z = states @ self.vectors[part].T + self.prior[part]
-        return z, np.log(np.exp(z - (top := z.max(axis=1, keepdims=True))).sum(axis=1, keepdims=True)) + top
+    def _weights(self, states: np.ndarray, part: slice, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's weight for each state, their sums, and the log-probability of the target words."""
+        z = states @ self.vectors[part].T
+        z += self.prior[part]
+        z -= z.max(axis=1, keepdims=True)
+        own = z[np.arange(len(z)), target]
+        sums = np.exp(z, out=z).sum(axis=1)
+        return z, sums, own - np.log(sums)
 
     def log_shares(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log-probability of each word within its class; 0 for numbers that are no common word's."""
         out = np.zeros(len(words))
         for at, part, target in self._chunks(words):
-            z, total = self._shares(states[at], part)
-            out[at] = z[np.arange(len(at)), target] - total[:, 0]
+            out[at] = self._weights(states[at], part, target)[2]
         return out
 
     def learn(self, states: np.ndarray, words: np.ndarray) -> None:
         """One pass of gradient steps, each scaled by how much its word was expected."""
         for at, part, target in self._chunks(words):
             h = states[at]
-            z, total = self._shares(h, part)
-            p = np.exp(z - total)
-            expected = np.square(h).sum(axis=1) @ p
-            p[np.arange(len(at)), target] -= 1
-            self.vectors[part] -= (p.T @ h) / (INERTIA + expected)[:, None]
+            weights, sums, _ = self._weights(h, part, target)
+            expected = (np.square(h).sum(axis=1) / sums) @ weights
+            weights[np.arange(len(at)), target] -= sums
+            self.vectors[part] -= (weights.T @ (h / sums[:, None])) / (INERTIA + expected)[:, None]

@@ -30,7 +30,12 @@ def initial_weights(classes: int, hidden: int, prior: np.ndarray, seed: int = 42
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def step(w: dict[str, np.ndarray], h: np.ndarray, x: np.ndarray):
@@ -51,63 +56,73 @@ def log_probabilities(w: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
 
 
 def gradients(w: dict[str, np.ndarray], h: np.ndarray, inputs: np.ndarray, targets: np.ndarray, mask: np.ndarray):
-    """Loss gradients over one truncated stretch, its summed loss, and the state at its end.
+    """Loss gradients over one truncated stretch, its summed loss, and the states after each step.
 
     ``inputs``, ``targets`` and ``mask`` have a row per sequence and a column per step.
     """
-    tape, loss = [], 0.0
+    tape, loss, read = [], 0.0, []
     g = {k: np.zeros_like(v) for k, v in w.items()}
     rows, total = np.arange(len(h)), max(1.0, float(mask.sum()))
+    n, out = h.shape[1], np.vstack([w["out"], w["prior"]])
+    g_out, p = np.zeros_like(out), np.empty((len(h), out.shape[1]), out.dtype)
     for t in range(inputs.shape[1]):
         h, saved = step(w, h, inputs[:, t])
-        dz = h @ w["out"]
-        dz += w["prior"]
-        dz -= dz.max(axis=1, keepdims=True)
-        np.exp(dz, out=dz)
-        dz /= dz.sum(axis=1, keepdims=True)
-        loss -= float(np.log(np.maximum(dz[rows, targets[:, t]], 1e-30)) @ mask[:, t])
-        dz[rows, targets[:, t]] -= 1
-        dz *= mask[:, t : t + 1] / np.float32(total)
-        tape.append((saved, h, dz))
-    end, dh = h, np.zeros_like(h)
-    n = h.shape[1]
-    for (x, before, keep, reset, new, u), after, dz in reversed(tape):
-        g["out"] += after.T @ dz
-        g["prior"] += dz.sum(axis=0)
-        dh = dh + dz @ w["out"].T
+        state = np.ones((len(h), n + 1), out.dtype)  # the last column carries the prior
+        state[:, :n] = h
+        np.matmul(state, out, out=p)
+        p -= p.max(axis=1, keepdims=True)
+        np.exp(p, out=p)
+        sums, weight = p.sum(axis=1), mask[:, t] / total
+        loss -= float(np.log(np.maximum(p[rows, targets[:, t]] / sums, 1e-30)) @ mask[:, t])
+        p *= (weight / sums)[:, None]
+        p[rows, targets[:, t]] -= weight
+        g_out += state.T @ p
+        tape.append((saved, h, p @ w["out"].T))
+    g["out"], g["prior"] = g_out[:n], g_out[n]
+    dh = np.zeros_like(h)
+    for (x, before, keep, reset, new, u), _, from_output in reversed(tape):
+        dh = dh + from_output
         da = np.empty((len(x), 3 * n), np.float32)
         dnew = np.multiply(dh * (1 - keep), 1 - new * new, out=da[:, 2 * n :])
         np.multiply(dh * (before - new), keep * (1 - keep), out=da[:, :n])
         np.multiply(dnew * u, reset * (1 - reset), out=da[:, n : 2 * n])
-        one = np.zeros((len(x), len(w["embed"])), np.float32)
-        one[rows, x] = 1
-        g["embed"] += one.T @ da
+        read.append((x, da.copy()))
         da[:, 2 * n :] *= reset  # from here on the gradient of the recurrent part
         g["recur"] += before.T @ da
         g["inner"] += da.sum(axis=0)
         dh = dh * keep + da @ w["recur"].T
-    return g, loss, end
+    x, da = (np.concatenate(part) for part in zip(*read))
+    by_class = np.argsort(x, kind="stable")
+    starts = np.flatnonzero(np.diff(x[by_class], prepend=-1))
+    g["embed"][x[by_class[starts]]] = np.add.reduceat(da[by_class], starts, axis=0)
+    return g, loss, [after for _, after, _ in tape]
 
 
-def train(w: dict[str, np.ndarray], tables: Iterable[np.ndarray], batch: int = 128, rate: float = 0.01) -> dict[str, np.ndarray]:
+def train(w: dict[str, np.ndarray], tables: Iterable[np.ndarray], classes: np.ndarray, watch: Callable, batch: int = 256, rate: float = 0.01) -> dict[str, np.ndarray]:
     """One pass of Adam over tables of windows.
 
-    A window is a row of classes to predict, after the class read before them;
-    -1 fills a row after its last class.
+    A window is a row of words to predict, after the word read before them; -1
+    fills a row after its last word.  ``classes`` has the class of each word.
+    ``watch(states, words)`` is told the states that predict the words.
     """
     w = {k: v.copy() for k, v in w.items()}
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
     count = 0
     for rows in (table[at : at + batch] for table in tables for at in range(0, len(table), batch)):
-        mask = (rows[:, 1:] >= 0).astype(np.float32)
-        inputs, targets = np.maximum(rows[:, :-1], 0), np.maximum(rows[:, 1:], 0)
+        # Full windows first, so that those still running are always the first ones.
+        lengths = (rows[:, 1:] >= 0).sum(axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        rows, lengths = rows[order], lengths[order]
         h = np.zeros((len(rows), len(w["recur"])), np.float32)
-        for t in range(0, targets.shape[1], TRUNCATE):
-            part = slice(t, t + TRUNCATE)
-            if not mask[:, part].any():
-                break
-            g, _, h = gradients(w, h, inputs[:, part], targets[:, part], mask[:, part])
+        for t in range(0, lengths.max(initial=0), TRUNCATE):
+            running = int((lengths > t).sum())
+            words = rows[:running, t : t + TRUNCATE + 1]
+            mask = (words[:, 1:] >= 0).astype(np.float32)
+            known = classes[np.maximum(words, 0)]
+            g, _, states = gradients(w, h[:running], known[:, :-1], known[:, 1:], mask)
+            h = states[-1]
+            watch(np.concatenate(states), words[:, 1:].T.ravel())
             norm = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
             count += 1
             for k in w:
@@ -141,6 +156,10 @@ def sequence_scores(w: dict[str, np.ndarray], sequences: Sequence[np.ndarray], e
             x = flat[starts[:n] + t]
             if watch:
                 watch(h, group[:n], t)
-            score[:n] += log_probabilities(w, h)[np.arange(n), x]
+            z = h @ w["out"]
+            z += w["prior"]
+            z -= z.max(axis=1, keepdims=True)
+            target = z[np.arange(n), x]
+            score[:n] += target - np.log(np.exp(z, out=z).sum(axis=1))
         out[group] = score
     return out

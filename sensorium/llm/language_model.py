@@ -3,20 +3,23 @@
 The output is factored by word classes: a gated recurrent network gives the next
 word's class from everything read so far, and a softmax over the words of that
 class, given the same state, the word.  Classes gather words that keep the same
-company.  Words too uncommon for a class of their kind take their corpus share.
+company and are about as common.  Words too uncommon for a class of their kind
+take their corpus share.
 
 Counts and training cover every word of every training document.  For training,
 texts are cut into windows, and each round takes its share of them: every task
 improves the current weights on its own windows, and the average is the next
-round's start (local SGD).  Scoring reads every text whole, from its first word
+round's start (local SGD).  Small corpora are trained on by few tasks, so that
+each has enough to learn from.  Scoring reads every text whole, from its first word
 to its end mark, and carries the state all the way.  Only the commonest words are known to the workers; the
 counts of the others come by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +27,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm import gru
-from sensorium.llm.class_words import ClassWords
+from sensorium.llm.class_words import ClassWords, split_classes
 from sensorium.llm.scratch import materialize
 from sensorium.llm.words import lower_ascii, split_words
 
 #: Words with a class of their kind; all others share one class.
 COMMON_WORDS = 1 << 16
-CLASSES = 64
+#: Groups of words with like company, which are cut into classes.
+GROUPS = 16
 HIDDEN = 24
 #: Words of a training window, and the rounds that share out the windows.
 WINDOW = 64
 ROUNDS = 3
+#: Words that a training task has at least, where the corpus has as many.
+LESSON = 1 << 21
+#: Words scored together, so that the steps of a long text are shared with others.
+TOGETHER = 1 << 21
+#: States gathered before the words of the classes are learned from them.
+GATHER = 1 << 16
 #: The commonest words, whose presence describes a word's company.
 COMPANY = 32
 #: Windows looked at together, as a power of two, so that a batch of long texts needs bounded memory.
@@ -42,23 +52,44 @@ BLOCK_BITS = 12
 
 
 @dataclass
-class Vocabulary:
-    """The common words with their counts and classes; class numbers end with ``rest`` and ``end``."""
+class Model:
+    """The network, the class of every word number (at last those of uncommon words and of the end), and the words of the classes."""
 
-    words: dict[bytes, int]
-    counts: np.ndarray
+    network: dict[str, np.ndarray]
     classes: np.ndarray
-    rest: int
+    words: ClassWords
 
-    @property
-    def end(self) -> int:
-        return self.rest + 1
+    def table(self) -> np.ndarray:
+        """Everything learned, in rows of ``HIDDEN`` numbers."""
+        flat = np.concatenate([self.network[k].ravel() for k in gru.NAMES])
+        return np.concatenate([np.pad(flat, (0, -len(flat) % HIDDEN)).reshape(-1, HIDDEN), self.words.vectors])
 
-    def read(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
-        """Numbers of a text's words, ``len(words)`` for uncommon ones, and the text's words."""
-        words = (text or "").encode().lower().split()
-        other, get = len(self.words), self.words.get
-        return np.fromiter((get(w, other) for w in words), np.int64, len(words)), words
+    def with_table(self, table: np.ndarray) -> Model:
+        """This model with other numbers learned."""
+        table = table.astype(np.float32)
+        split = len(table) - len(self.words.vectors)
+        sizes = [self.network[k].size for k in gru.NAMES]
+        parts = np.split(table[:split].ravel(), np.cumsum(sizes))
+        network = {k: part.reshape(self.network[k].shape) for k, part in zip(gru.NAMES, parts)}
+        return replace(self, network=network, words=replace(self.words, vectors=table[split:]))
+
+
+class Gathered:
+    """Hands arrays on to ``use`` once ``GATHER`` rows have come together."""
+
+    def __init__(self, use: Callable):
+        self.use, self.parts, self.rows = use, [], 0
+
+    def add(self, *arrays: np.ndarray) -> None:
+        self.parts.append(arrays)
+        self.rows += len(arrays[0])
+        if self.rows >= GATHER:
+            self.finish()
+
+    def finish(self) -> None:
+        if self.parts:
+            self.use(*(np.concatenate(x) for x in zip(*self.parts)))
+        self.parts, self.rows = [], 0
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -79,11 +110,12 @@ def number_words(docs: DataFrame, is_training, id_col: str, text_col: str, vocab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        other = len(known.words)
+        other, get = len(known), known.get
         for batch in batches:
             ids, rare = [], []
             for text in batch.column(2):
-                numbers, words = known.read(text.as_py())
+                words = (text.as_py() or "").encode().lower().split()
+                numbers = np.fromiter((get(w, other) for w in words), np.int32, len(words))
                 rare.append([words[i].decode() for i in np.flatnonzero(numbers == other)])
                 ids.append(np.append(numbers, other + 1).astype(np.int32))
             columns = [batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.string()))]
@@ -118,7 +150,8 @@ def add_company(near: np.ndarray, words: np.ndarray) -> None:
     for at in range(0, len(words), size):
         block = words[at : at + size]
         # Word and row in one number; both fit, as words are at most COMMON_WORDS + 1.
-        once = np.unique(((block << BLOCK_BITS) + np.arange(len(block), dtype=np.int32)[:, None])[block >= 0])
+        once = np.sort(((block << BLOCK_BITS) + np.arange(len(block), dtype=np.int32)[:, None])[block >= 0])
+        once = once[np.diff(once, prepend=-1) != 0]
         word, row = once >> BLOCK_BITS, once & (size - 1)
         there = np.zeros((len(block), COMPANY), np.float32)
         common = word < COMPANY
@@ -146,11 +179,11 @@ def _company(texts: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def group_words(near: np.ndarray, counts: np.ndarray, classes: int = CLASSES, steps: int = 20) -> np.ndarray:
-    """A class for each word by k-means on the direction of its company; words without company share class 0."""
+def group_words(near: np.ndarray, counts: np.ndarray, groups: int = GROUPS, steps: int = 20) -> np.ndarray:
+    """A group for each word by k-means on the direction of its company; words without company share group 0."""
     x = np.sqrt(near)
     x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    start = np.linspace(0, len(x) - 1, min(classes, len(x))).astype(int) if len(x) else np.zeros(0, int)
+    start = np.linspace(0, len(x) - 1, min(groups, len(x))).astype(int) if len(x) else np.zeros(0, int)
     centres, label = x[start // 8], np.zeros(len(x), np.int64)
     weight = np.sqrt(counts)[:, None]
     for _ in range(steps if len(x) else 0):
@@ -162,68 +195,46 @@ def group_words(near: np.ndarray, counts: np.ndarray, classes: int = CLASSES, st
     return label
 
 
-def _average(texts: DataFrame, weights: dict, classes: np.ndarray, turn: int) -> dict:
+def _train_round(texts: DataFrame, model: Model, turn: int) -> Model:
     """One round: every task trains on its windows of this turn; the result is the average by number of windows."""
-    shared = texts.sparkSession.sparkContext.broadcast((weights, classes))
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, of = shared.value
-        of, seen, used = np.append(of, -1), 0, 0  # the filling -1 stays -1
+        start, seen, used = shared.value, 0, 0
+        words = replace(start.words, vectors=start.words.vectors.copy())
+        lesson = Gathered(words.learn)
 
         def tables() -> Iterator[np.ndarray]:
             nonlocal seen, used
             for batch in batches:
-                table = text_windows(batch.column(0), len(of) - 2)
+                table = text_windows(batch.column(0), len(start.classes) - 1)
                 # Windows of one text lie side by side: mix them, in the same way every round.
-                table = table[np.random.default_rng(seen).permutation(len(table))][(turn - seen) % ROUNDS :: ROUNDS]
+                table = table[np.random.default_rng(seen).permutation(len(table))[(turn - seen) % ROUNDS :: ROUNDS]]
                 seen, used = seen + batch.num_rows, used + len(table)
-                yield of[table]
+                yield table
 
-        done = gru.train(start, tables())
+        network = gru.train(start.network, tables(), start.classes, lesson.add)
+        lesson.finish()
         if used:
-            flat = np.concatenate([done[k].ravel() for k in gru.NAMES]).astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array([float(used)]), pa.array([flat.tolist()], pa.list_(pa.float64()))], ["n", "flat"])
+            table = replace(start, network=network, words=words).table()
+            values = pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * HIDDEN, pa.int32()), pa.array(table.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table)), pa.int32()), pa.array(np.full(len(table), float(used))), values], ["row", "n", "part"])
 
-    trained = texts.mapInArrow(run, "n double, flat array<double>").select("n", F.posexplode("flat"))
-    mean = trained.groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("v")).orderBy("pos").toPandas()["v"].to_numpy()
-    out, at = {}, 0
-    for k in gru.NAMES if len(mean) else ():
-        out[k] = mean[at : at + weights[k].size].reshape(weights[k].shape).astype(np.float32)
-        at += weights[k].size
-    return out or weights
+    sums = [(F.sum(F.col("n") * F.col("part")[i]) / F.sum("n")).alias(f"v{i}") for i in range(HIDDEN)]
+    mean = texts.mapInArrow(run, "row int, n double, part array<float>").groupBy("row").agg(*sums).toPandas()
+    return model.with_table(mean.sort_values("row").to_numpy()[:, 1:]) if len(mean) else model
 
 
-def _learn_words(texts: DataFrame, weights: dict, classes: np.ndarray, model: ClassWords) -> np.ndarray:
-    """Word vectors after one pass over all windows: every task learns on its own, and the average counts by windows."""
-    shared = texts.sparkSession.sparkContext.broadcast((weights, classes, model))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes, start = shared.value
-        own, used = replace(start, vectors=start.vectors.copy()), 0
-        for batch in batches:
-            table = text_windows(batch.column(0), len(classes) - 1)
-            table = table[np.random.default_rng(used).permutation(len(table))]
-            used += len(table)
-            for at in range(0, len(table), 1024):
-                rows = table[at : at + 1024]
-                h, states = np.zeros((len(rows), HIDDEN), np.float32), []
-                for t in range(WINDOW):
-                    h, _ = gru.step(weights, h, classes[np.maximum(rows[:, t], 0)])
-                    states.append(h)
-                own.learn(np.concatenate(states), rows[:, 1:].T.ravel())
-        if used:
-            moved = np.flatnonzero(own.vectors.any(axis=1))
-            values = pa.ListArray.from_arrays(pa.array(np.arange(len(moved) + 1) * HIDDEN, pa.int32()), pa.array(own.vectors[moved].ravel()))
-            # The row of word -1 tells the task's windows.
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([float(used)]), pa.array([[0.0] * HIDDEN], pa.list_(pa.float32()))], ["word", "n", "vector"])
-            yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int32()), pa.array(np.full(len(moved), float(used))), values], ["word", "n", "vector"])
-
-    sums = [F.sum(F.col("n") * F.col("vector")[i]).alias(f"v{i}") for i in range(HIDDEN)]
-    learned = texts.mapInArrow(run, "word int, n double, vector array<float>").groupBy("word").agg(F.sum("n"), *sums)
-    rows = learned.toPandas().to_numpy(dtype=float)
-    out, word = np.zeros_like(model.vectors), rows[:, 0].astype(int)
-    out[word[word >= 0]] = rows[word >= 0, 2:] / max(1.0, rows[word < 0, 1].sum())
-    return out
+def _together(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Table]:
+    """The rows of the batches, in tables whose lists in ``column`` have about ``TOGETHER`` items."""
+    waiting, items = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            items += len(batch.column(column).flatten())
+        if waiting and (batch is None or items >= TOGETHER):
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, items = [], 0
 
 
 def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -246,54 +257,46 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
 
     top = common_words(counts, COMMON_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
     common = top["count"].to_numpy(dtype=np.int64)
-    vocabulary = Vocabulary({w.encode(): i for i, w in enumerate(top["word"])}, common, np.zeros(0, np.int64), CLASSES)
+    vocabulary = {w.encode(): i for i, w in enumerate(top["word"])}
     numbered = number_words(docs, is_training, id_col, text_col, spark.sparkContext.broadcast(vocabulary))
     numbered = materialize(numbered.withColumn("row", F.monotonically_increasing_id()), "numbered-words")
-    lessons = numbered.where("learn").select("ids")
-    vocabulary.classes = group_words(_company(lessons, len(common)), common)
+    lessons = numbered.where("learn").select("ids").coalesce(max(1, tokens // LESSON))
+    own_class = split_classes(group_words(_company(lessons, len(common)), common))
 
-    # Word numbers go on with "uncommon" and the end mark.
-    classes = np.concatenate([vocabulary.classes, [vocabulary.rest, vocabulary.end]])
+    # Word numbers go on with "uncommon" and the end mark, and so do the classes.
+    number = int(own_class.max(initial=-1)) + 1
+    rest, end = number, number + 1
     rest_mass = (total - common.sum()) + (words - len(common)) + 1.0
-    prior = np.bincount(vocabulary.classes, common, CLASSES + 2) + 0.5
-    prior[[vocabulary.rest, vocabulary.end]] += [total - common.sum(), texts]
-    weights = gru.initial_weights(CLASSES + 2, HIDDEN, prior / prior.sum())
+    prior = np.bincount(own_class, common, number + 2) + 0.5
+    prior[[rest, end]] += [total - common.sum(), texts]
+    network = gru.initial_weights(number + 2, HIDDEN, prior / prior.sum())
+    model = Model(network, np.append(own_class, [rest, end]), ClassWords.start(own_class, common, HIDDEN, number))
     for turn in range(ROUNDS):
-        weights = _average(lessons, weights, classes, turn)
+        model = _train_round(lessons, model, turn)
 
-    in_class = ClassWords.start(vocabulary.classes, common, HIDDEN, CLASSES)
-    in_class.vectors = _learn_words(lessons, weights, classes, in_class)
     rest_share = -np.log10(rest_mass)
     in_corpus = np.concatenate([np.log10(common + 1.0), [0.0, np.log10(texts + 1.0)]])
-    scorer = spark.sparkContext.broadcast((classes, weights, in_class, in_corpus))
+    scorer = spark.sparkContext.broadcast((model, in_corpus))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, weights, in_class, in_corpus = scorer.value
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch.column(2)]
+        model, in_corpus = scorer.value
+        for batch in _together(batches, 2):
+            flat = batch.column(2).combine_chunks()
+            flat, lengths = flat.flatten().to_numpy(), flat.value_lengths().to_numpy()
+            starts = np.cumsum([0, *lengths])
+            ids = [flat[a:b] for a, b in zip(starts, starts[1:])]
             words = np.zeros(len(ids))
-            seen: list[tuple] = []
-
-            def add_words() -> None:
-                if seen:
-                    states, which, numbers = (np.concatenate(x) for x in zip(*seen))
-                    np.add.at(words, which, in_class.log_shares(states, numbers))
-                    seen.clear()
-
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            starts = np.cumsum([0, *map(len, ids)])
 
-            def watch(states: np.ndarray, which: np.ndarray, t: int) -> None:
-                seen.append((states, which, flat[starts[which] + t]))
-                if len(seen) >= 64:
-                    add_words()
+            def add_words(states: np.ndarray, which: np.ndarray, numbers: np.ndarray) -> None:
+                np.add.at(words, which, model.words.log_shares(states, numbers))
 
-            score = gru.sequence_scores(weights, [classes[i] for i in ids], len(weights["prior"]) - 1, watch=watch)
-            add_words()
-            score = (score + words) / np.log(10) + [rest_share * (i == len(classes) - 2).sum() for i in ids]
+            seen = Gathered(add_words)
+            score = gru.sequence_scores(model.network, [model.classes[i] for i in ids], model.classes[-1], watch=lambda states, which, t: seen.add(states, which, flat[starts[which] + t]))
+            seen.finish()
+            score = (score + words) / np.log(10) + [rest_share * (i == len(model.classes) - 2).sum() for i in ids]
             base = pa.array([in_corpus[i].sum() for i in ids], pa.float64())
-            columns = [batch.column(0), batch.column(1), pa.array([len(i) for i in ids], pa.int64()), batch.column(3), base, pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_rare", "base", "score"])
+            columns = [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), batch.column(3), base, pa.array(score)]
+            yield from pa.Table.from_arrays(columns, ["row", "id", "n_tokens", "n_rare", "base", "score"]).to_batches()
 
     kind = docs.schema[id_col].dataType.simpleString()
     read = numbered.select("row", "id", "ids", F.size("rare").alias("n_rare")).mapInArrow(
