@@ -22,30 +22,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Notices as projects print them in a file or on a page.  The wording is the licenses' own.
+#: Words between ``**`` tell one license from another, so a notice has to have them all.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MIT": "Released under the **MIT** License.",
+    "Apache-2.0": "Licensed under the **Apache** License, Version **2.0**.",
+    "GPL-3.0": "This work is licensed under the **GNU General Public** License, version **3**.",
+    "CC-BY-NC-4.0": "Licensed under **CC BY-NC 4.0**.",
+    "CC-BY-4.0": "Licensed under **CC BY 4.0**.",
+    "CC0-1.0": "To the extent possible under law, the author has **waived all copyright** and related rights to this work.",
+    "BSD-3-Clause": "Use of this source code is governed by a **BSD**-style license that can be found in the LICENSE file.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the **Mozilla** Public License, v. **2.0**.",
 }
 _WORD = re.compile(r"\w+")
+_NAMED = re.compile(r"\*\*(\w[^*\n]*)\*\*")
 #: Whole license texts, a file for each.
 TEXTS = Path(__file__).with_name("license_texts")
 #: From this many template words on, windows near one that fell far short are not aligned.
 LONG = 200
 GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
 GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License"
-    " as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of the **GNU {0}General Public** License"
+    " as published by the Free Software Foundation, either version **{1}** of the License, or (at your option) any later version."
     " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
     " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details."
 )
 APACHE_HEADER = (
-    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    'Licensed under the **Apache** License, Version **2.0** (the "License"); you may not use this file except in compliance with the License.'
     " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to"
     ' in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,'
     " either express or implied. See the License for the specific language governing permissions and limitations under the License."
@@ -67,18 +69,30 @@ def built_in_wordings() -> list[tuple[str, str]]:
     """``(license, wording)``: short notices, standard file headers and whole texts; a license has several."""
     out = [*TEMPLATES.items(), ("Apache-2.0", APACHE_HEADER)]
     for name, (kind, version) in GNU.items():
-        out.append((name, f"This work is licensed under the GNU {kind}General Public License, version {version}."))
+        out.append((name, f"This work is licensed under the **GNU {kind}General Public** License, version **{version}**."))
         out.append((name, GNU_HEADER.format(kind, version)))
     for terms, title in CREATIVE_COMMONS.items():
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-            out.append((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."))
-            out.append((f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons {title} {version} International License."))
+            out.append((f"CC-{terms}-{version}", f"Licensed under **CC {terms} {version}**."))
+            out.append((f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons **{title} {version}** International License."))
     texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted(TEXTS.glob("*.txt"))}
     affero = re.sub(r"(?i)(gnu)\s+(general\s+public)", r"\1 Affero \2", texts["GPL-3.0"])
     texts["AGPL-3.0"] = affero.replace("  14. Revised Versions", f"{AFFERO_CLAUSE}\n\n  14. Revised Versions")
     return list(dict.fromkeys(out + list(texts.items())))
 
 
+def read_wording(text: str) -> tuple[list[str], set[int]]:
+    """The lower-cased words of a template, and the positions of those between ``**``."""
+    words: list[str] = []
+    named: set[int] = set()
+    for i, part in enumerate(_NAMED.split(text)):
+        own = [w.lower() for w in _WORD.findall(part)]
+        if i % 2:
+            named.update(range(len(words), len(words) + len(own)))
+        words += own
+    return words, named
+
+
 def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs, sorted by their first number, whose second number rises."""
     tops: list[int] = []
@@ -128,18 +142,18 @@ def _keys(own: Counter, counts: Counter, lack: int) -> set[str]:
     return keys
 
 
-def find_notices(text: str | None, templates: list[tuple[str, list[str], Counter]], coverage: float) -> list[tuple[str, float, int, int]]:
+def find_notices(text: str | None, templates: list[tuple[str, list[str], set[int]]], coverage: float) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of every notice, in order; start and end are character offsets.
 
-    ``templates`` has names, lower-cased words and their counts.  Where notices
+    ``templates`` has names, lower-cased words and the positions of those that must be there.  Where notices
     overlap, the one with most aligned words is reported; a tie goes to the more
     complete one, then to the smaller name.
     """
     words = [w.lower() for w in _WORD.findall(text or "")]
     counts = Counter(words)
     found = []
-    for name, template, own in templates:
-        size = len(template)
+    for name, template, named in templates:
+        size, own = len(template), Counter(template)
         least = max(1, ceil(coverage * size - 1e-9))
         if len(words) < least or sum(min(n, counts[w]) for w, n in own.items() if w in counts) < least:
             continue
@@ -156,12 +170,12 @@ def find_notices(text: str | None, templates: list[tuple[str, list[str], Counter
                 if first in skip:
                     continue
                 pairs = align(words[first : i - p + size + slack], template)
-                if len(pairs) >= least:
+                if len(pairs) >= least and named <= {place for _, place in pairs}:
                     done = first + pairs[-1][0] + 1
                     found.append((len(pairs), name, len(pairs) / size, first + pairs[0][0], done - 1))
                     break
                 if size >= LONG:  # a window moved by n words aligns at most n more
-                    near = (least - len(pairs)) // 2
+                    near = max(0, least - len(pairs)) // 2
                     skip = range(first - near, first + near + 1)
     kept: list[tuple] = []
     for x in sorted(found, key=lambda x: (-x[0], -x[2], x[1], x[3])):
@@ -174,13 +188,14 @@ def find_notices(text: str | None, templates: list[tuple[str, list[str], Counter
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text", coverage: float = 0.8) -> DataFrame:
     """``(id, license, coverage, start_char, end_char)``: one row per notice found in the whole text.
 
-    A notice counts if at least ``coverage`` of its template's words align.
+    A notice counts if at least ``coverage`` of its template's words align, and
+    all those that its template has between ``**``, such as the license's name.
     Null, empty and license-free texts give no row; repeated rows are scanned
     each time; an empty table gives an empty table.  ``templates`` maps a name
     to its wording; without it the built-in notices, file headers and whole texts are used.
     """
     named = templates.items() if templates else built_in_wordings()
-    wording = [(n, w, Counter(w)) for n, w in ((n, [w.lower() for w in _WORD.findall(t)]) for n, t in named) if w]
+    wording = [(n, *w) for n, w in ((n, read_wording(t)) for n, t in named) if w[0]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

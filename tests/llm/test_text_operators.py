@@ -92,6 +92,16 @@ def test_notices_in_texts(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    other = ["Released under the ISC License.", "Released under the Example License.", "Licensed under the Example License, Version 2.0."]
+    other.append("Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.")
+    other.append("This work is licensed under the GNU General Public License, version 1.")
+    assert licenses.scan_licenses(documents(spark, list(enumerate(other)))).collect() == []
+    near = ["This is released under the MIT license", "Licensed under the Apache License 2.0", "Licensed under CC BY-NC-SA 3.0"]
+    found = licenses.scan_licenses(documents(spark, list(enumerate(near)))).collect()
+    assert [r.license for r in sorted(found, key=lambda r: r.id)] == ["MIT", "Apache-2.0", "CC-BY-NC-SA-3.0"]
+
+
 def test_whole_texts_headers_and_variants(spark):
     whole = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
     texts = {f"{n} text": t for n, t in whole.items()}
