@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.scratch import materialize
 
+#: Items with fewer words are common speech, and are found only in texts that hold nothing else.
+LEAST_WORDS = 3
+
 
 def match_words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; an empty array for null or empty text."""
@@ -39,6 +42,15 @@ def shingle_array(words: str, n: int) -> Column:
     )
 
 
+def runs_of(words: str, n: int) -> Column:
+    """The distinct runs of ``n`` words anywhere in an array of words, as items of that length are looked for."""
+    enough = ">=" if n >= LEAST_WORDS else "="
+    return F.expr(
+        f"if(size({words}) {enough} {n}, array_distinct(transform(sequence(0, size({words}) - {n}), i -> {_shingle(words, 'i', n)})),"
+        " cast(array() as array<string>))"
+    )
+
+
 def item_sketches(items: DataFrame, containment: float) -> DataFrame:
     """``(item, hash)``: the smallest shingle hashes of each item, as many as its size class needs.
 
@@ -64,26 +76,32 @@ def find_contained_items(
     """``(id, item_id, shared, item_shingles, containment)`` for every document that contains an item.
 
     An item is contained if the document has at least ``containment`` of its
-    distinct shingles.  Null and empty texts contain nothing and are contained
+    distinct shingles.  An item shorter than a shingle is one shingle of its own
+    length; with under ``LEAST_WORDS`` words it must be the whole document.  Null and empty texts contain nothing and are contained
     nowhere; rows with a null id are not reported.  Rows that repeat an id are
     looked at one by one and the best is reported, once; the same holds for
     repeated items.  An empty table on either side gives an empty table.
     """
     n = shingle_words
     named = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), match_words(F.col(item_text_col)).alias("words"))
-    named = materialize(named.select("item", shingle_array("words", n).alias("shingles")).where("size(shingles) > 0"), "items")
+    named = named.select("item", shingle_array("words", n).alias("shingles"), F.least(F.size("words"), F.lit(n)).alias("width"))
+    named = materialize(named.where("size(shingles) > 0"), "items")
+    widths = sorted(r.width for r in named.select("width").distinct().collect())  # at most n numbers
     sketches = materialize(item_sketches(named, containment).distinct(), "item-sketches")
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = texts.select("id", match_words(F.col("text")).alias("words")).where("size(words) > 0")
-    starts = words.select("id", "words", F.explode(F.expr(f"sequence(0, greatest(size(words) - {n}, 0))")).alias("at"))
-    parts = ", ".join(f"get(words, at + {i})" for i in range(n))
-    hashes = starts.select("id", F.expr(f"xxhash64(concat_ws(' ', {parts}))").alias("hash"))
+    starts = words.select("id", "words", F.explode(F.expr("sequence(0, size(words) - 1)")).alias("at"))
+    hashes = []
+    for width in widths or [n]:
+        fits = f"at + {width} <= size(words)" if width >= LEAST_WORDS else f"at = 0 and size(words) = {width}"
+        hashes.append(F.expr(f"if({fits}, xxhash64(concat_ws(' ', {', '.join(f'get(words, at + {i})' for i in range(width))})), null)"))
+    hashes = starts.select("id", (F.explode(F.array(*hashes)) if hashes[1:] else hashes[0]).alias("hash")).where("hash is not null")
     # Spark broadcasts the sketches only while their measured size allows it, and shuffles both sides beyond.
     candidates = materialize(hashes.join(sketches, "hash").select("id", "item").distinct(), "candidates")
 
     shingled = texts.join(candidates.select("id").distinct(), "id", "left_semi").select("id", match_words(F.col("text")).alias("words"))
-    shingled = shingled.select("id", shingle_array("words", n).alias("held"))
+    shingled = shingled.select("id", F.concat(*(runs_of("words", width) for width in widths or [n])).alias("held"))
     pairs = shingled.join(candidates, "id").join(named, "item")
     shared = pairs.select("id", "item", F.size(F.array_intersect("shingles", "held")).alias("shared"), F.size("shingles").alias("item_shingles"))
     found = shared.withColumn("containment", F.col("shared") / F.col("item_shingles")).where(F.col("containment") >= containment)

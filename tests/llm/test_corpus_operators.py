@@ -12,32 +12,39 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorium.llm import decontamination, gru, language_model, mixing, neighbours, preferences
-from sensorium.llm.class_words import ClassWords
+from sensorium.llm.class_words import ClassWords, split_classes
 from tests.llm.helpers import documents, prose
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def plain_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, item):
+    """Runs of five words, or of the item's length if that is shorter; very short items must be the whole text."""
+    words, n = plain_words(text), min(5, len(plain_words(item)))
+    if not n or (n < decontamination.LEAST_WORDS and len(words) != n):
+        return set()
+    return {" ".join(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
 def test_contained_items_equal_brute_force(spark):
-    items = [(i, prose(i, 8 + 3 * i)) for i in range(12)] + [(50, "One two"), (51, None), (52, ""), (None, prose(3, 20)), (3, prose(3, 17))]
+    items = [(i, prose(i, 8 + 3 * i)) for i in range(12)] + [(50, "One two"), (53, "One two three four"), (54, "two three four"), (51, None), (52, ""), (None, prose(3, 20)), (3, prose(3, 17))]
     rows = []
     for i in range(60):
         item = items[i % 12][1].split()
         cut = item[: max(1, len(item) * (5 + i % 6) // 10)]  # from half of the item to all of it
         rows.append((i, prose(100 + i, 200 * (i % 4)) + "\n" + ", ".join(cut).upper() + "! " + prose(200 + i, 30)))
-    rows += [(70, None), (71, ""), (72, "one, TWO"), (73, items[2][1]), (73, items[2][1]), (None, items[2][1])]
+    rows += [(70, None), (71, ""), (72, "one, TWO"), (74, prose(5, 90) + " one two three; FOUR " + prose(6, 90)), (75, "one two three"), (76, "two three four"), (73, items[2][1]), (73, items[2][1]), (None, items[2][1])]
     table = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.id, r.item_id): r.containment for r in decontamination.find_contained_items(documents(spark, rows), table).collect()}
     want = {}
     for d, text in rows:
         for i, item in items:
-            own = shingles(item)
-            if d is not None and i is not None and own and len(own & shingles(text)) >= 0.8 * len(own):
-                want[d, i] = max(want.get((d, i), 0), len(own & shingles(text)) / len(own))
-    assert got == pytest.approx(want) and len(want) > 20
+            own = shingles(item, item)
+            if d is not None and i is not None and own and len(own & shingles(text, item)) >= 0.8 * len(own):
+                want[d, i] = max(want.get((d, i), 0), len(own & shingles(text, item)) / len(own))
+    assert got == pytest.approx(want) and len(want) > 20 and {(72, 50), (74, 53), (74, 54), (76, 54)} <= set(want)
     kept = decontamination.drop_contaminated(documents(spark, rows), table)
     assert Counter(r.doc_id for r in kept.collect()) == Counter(d for d, _ in rows if d not in {k for k, _ in want})
     for a, b in ((documents(spark, []), table), (documents(spark, rows), table.limit(0))):
@@ -206,6 +213,12 @@ def test_words_of_a_class_depend_on_the_state():
     assert model.log_shares(state, np.array([5, -1])).tolist() == [0, 0]
 
 
+def test_classes_keep_groups_apart_and_common_words_in_small_classes():
+    groups = np.array([1, 0, 1, 1, 0, 1, 1, 1, 1, 1, 3])
+    assert split_classes(groups, (1, 2, 3)).tolist() == [2, 0, 3, 3, 1, 4, 4, 4, 5, 5, 6]
+    assert split_classes(groups[:0]).tolist() == []
+
+
 def test_windows_hold_every_word_after_the_one_before_it():
     window, end = language_model.WINDOW, 999
     texts = [list(range(n)) + [end] for n in (0, 5, window - 1, window, 3 * window + 7)]
