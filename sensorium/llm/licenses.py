@@ -142,18 +142,20 @@ def _keys(own: Counter, counts: Counter, lack: int) -> set[str]:
     return keys
 
 
-def find_notices(text: str | None, templates: list[tuple[str, list[str], set[int]]], coverage: float) -> list[tuple[str, float, int, int]]:
+def find_notices(text: str | None, templates: list[tuple[str, list[str], set[int], Counter]], coverage: float) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of every notice, in order; start and end are character offsets.
 
-    ``templates`` has names, lower-cased words and the positions of those that must be there.  Where notices
+    ``templates`` has names, lower-cased words, the positions of those that must be there, and word counts.  Where notices
     overlap, the one with most aligned words is reported; a tie goes to the more
     complete one, then to the smaller name.
     """
     words = [w.lower() for w in _WORD.findall(text or "")]
     counts = Counter(words)
     found = []
-    for name, template, named in templates:
-        size, own = len(template), Counter(template)
+    for name, template, named, own in templates:
+        if any(template[i] not in counts for i in named):
+            continue
+        size = len(template)
         least = max(1, ceil(coverage * size - 1e-9))
         if len(words) < least or sum(min(n, counts[w]) for w, n in own.items() if w in counts) < least:
             continue
@@ -195,7 +197,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
     to its wording; without it the built-in notices, file headers and whole texts are used.
     """
     named = templates.items() if templates else built_in_wordings()
-    wording = [(n, *w) for n, w in ((n, read_wording(t)) for n, t in named) if w[0]]
+    wording = [(n, *w, Counter(w[0])) for n, w in ((n, read_wording(t)) for n, t in named) if w[0]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
