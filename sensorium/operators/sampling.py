@@ -5,10 +5,12 @@ a seeded 64-bit hash of ``(seed, purpose, round, series_id)``; each purpose
 (shuffle, undersample, split, batch) draws independently, and the draw does
 not depend on partitioning or row order.
 
-Exact-size draws ("keep exactly K", "hold out exactly ceil(0.2 n)") need a
-rank inside each round.  A round can hold every labelled id, so ranks come
-from ``bucketed_running_sums``: the leading bits of the uniform hash form
-buckets of bounded expected size, and no window ever holds a whole round.
+Exact-size draws ("keep exactly K", "hold out exactly ceil(0.2 n)") take the
+ids with the smallest hashes.  A histogram of the hashes' leading bits tells in
+which bin the last drawn id of each round lies; only that bin is ranked, and one
+filter then draws.  Shuffles and batches need a rank for every id.  They get it
+from ``bucketed_running_sums``, whose buckets are leading bits too, so no window
+ever holds a whole round.
 
 Sizes are computed exactly with rational arithmetic from the decimal
 parameters: ``K = min(N, max(0, ceil(P / cost) - 1))`` negatives for ``P``
@@ -72,6 +74,31 @@ def rank_in_round(df: DataFrame, seed: int, purpose: str, name: str = "rank", bi
     return ranked.drop("_key")
 
 
+def _last_drawn(keyed: DataFrame, size: int, bits: int) -> dict[int, tuple[int, int]]:
+    """Per round, ``(_key, series_id)`` of the last of the ``size`` ids with the smallest keys."""
+    binned = keyed.withColumn("_bin", hash_bucket("_key", bits))
+    bins = binned.groupBy("round", "_bin").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("round").orderBy("_bin"))
+    open_bins = bins.withColumn("_before", upto - F.col("_n")).filter(F.col("_before") < size)
+    last_bin = open_bins.groupBy("round").agg(F.max_by(F.struct("_bin", F.least(F.col("_n"), size - F.col("_before")).alias("_take")), "_bin").alias("_last"))
+    # One row per round.
+    inside = binned.join(F.broadcast(last_bin.select("round", "_last.*")), ["round", "_bin"])
+    rank = F.row_number().over(Window.partitionBy("round").orderBy("_key", "series_id"))
+    last = inside.withColumn("_rank", rank).filter(F.col("_rank") == F.col("_take"))
+    return {r["round"]: (r["_key"], r["series_id"]) for r in last.select("round", "_key", "series_id").collect()}
+
+
+def mark_drawn(rows: DataFrame, size: int, seed: int, purpose: str, name: str = "drawn", bits: int = 16) -> DataFrame:
+    """Add ``name``: true for exactly ``size`` random rows of each round, or for all where a round has fewer."""
+    key = seeded_key(seed, purpose, F.col("round"), F.col("series_id"))
+    last = _last_drawn(rows.select("round", "series_id", key.alias("_key")), size, bits)
+    drawn = F.lit(False)
+    for rnd, (last_key, last_id) in last.items():
+        within = (key < last_key) | ((key == last_key) & (F.col("series_id") <= last_id))
+        drawn = F.when(F.col("round") == rnd, within).otherwise(drawn)
+    return rows.withColumn(name, drawn)
+
+
 def shuffle_rounds(labels: DataFrame, rounds: int = TREE_ROUNDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """(round, series_id, label, position): a seeded permutation 1..n per round."""
     ranked = rank_in_round(expand_rounds(labels, rounds), seed, "shuffle", "position")
@@ -86,23 +113,17 @@ def undersample(
     k = negatives_to_keep(p, n, cost)
     expanded = expand_rounds(labels, rounds)
     positives = expanded.filter(F.col("label") == 1)
-    negatives = rank_in_round(expanded.filter(F.col("label") == 0), seed, "undersample")
-    kept = negatives.filter(F.col("rank") <= F.lit(k)).drop("rank")
+    negatives = mark_drawn(expanded.filter(F.col("label") == 0), k, seed, "undersample")
+    kept = negatives.filter("drawn").drop("drawn")
     return positives.unionByName(kept).select(F.col("round").cast("int"), "series_id", "label")
 
 
-def mark_validation(rows: DataFrame, n_val: int, seed: int, purpose: str = "split") -> DataFrame:
-    """Add ``is_val``: exactly ``n_val`` random rows of each round."""
-    ranked = rank_in_round(rows, seed, purpose)
-    return ranked.withColumn("is_val", F.col("rank") <= F.lit(n_val)).drop("rank")
-
-
 def train_val_split(
     labels: DataFrame, rounds: int = TREE_ROUNDS, share: float = VAL_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """(round, series_id, label, is_val) over all labels: ceil(share * n) held out per round."""
     p, n = class_counts(labels)
-    out = mark_validation(expand_rounds(labels, rounds), validation_size(p + n, share), seed)
+    out = mark_drawn(expand_rounds(labels, rounds), validation_size(p + n, share), seed, "split", "is_val")
     return out.select(F.col("round").cast("int"), "series_id", "label", "is_val")
 
 
@@ -117,7 +138,7 @@ def round_members(
     p, n = class_counts(labels)
     kept = undersample(labels, rounds, cost, seed)
     n_val = validation_size(p + negatives_to_keep(p, n, cost), share)
-    out = mark_validation(kept, n_val, seed)
+    out = mark_drawn(kept, n_val, seed, "split", "is_val")
     return out.select(F.col("round").cast("int"), "series_id", "label", "is_val")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -46,6 +47,19 @@ def test_huge_readings_do_not_overflow(spark):
     assert got == {0: (1.7e308, 0.0), 1: (0.0, float("inf")), 2: (pytest.approx(1.35e308), float("inf")), 3: (pytest.approx(2e200), float("inf"))}
 
 
+def test_channel_statistics_have_the_same_bits_at_any_partitioning(spark):
+    rng = np.random.default_rng(3)
+    values = np.column_stack([rng.normal(size=5000), rng.normal(1e9, 1e-2, 5000), rng.lognormal(0, 20, 5000), np.full(5000, 0.1)])
+    df = spark.createDataFrame(values.tolist(), "c0 double, c1 double, c2 double, c3 double")
+    got = {tuple(network.channel_stats(df.repartition(n, "c0"), ["c0", "c1", "c2", "c3"]).collect()) for n in (3, 8, 64)}
+    assert len(got) == 1
+    for r, column in zip(sorted(got.pop()), values.T):
+        exact = [Fraction(x) for x in column.tolist()]
+        mean = sum(exact) / len(exact)
+        assert r.mean == pytest.approx(float(mean), rel=1e-14)
+        assert r.var == pytest.approx(float(sum((x - mean) ** 2 for x in exact) / len(exact)), rel=1e-9, abs=1e-30)
+
+
 def test_crowded_scores_keep_their_order(spark):
     rows = [(0, int(i >= 50), 0.5 + i * 1e-9) for i in range(100)] + [(1, i % 2, 0.25) for i in range(50)] + [(2, 1, 0.1)]
     got = {r.g: r.auc for r in metrics.histogram_auc(spark.createDataFrame(rows, "g int, label int, score double"), ["g"]).collect()}
@@ -69,6 +83,16 @@ def test_drawn_steps_for_every_length(spark):
             assert abs(src[20:100].mean() - n / 2) < n / 6
 
 
+def test_middle_steps_are_drawn_evenly_and_afresh_for_each_round(spark):
+    steps = spark.range(160).selectExpr("7L AS series_id", "CAST(id AS INT) AS t")
+    rounds = spark.range(600).selectExpr("CAST(id AS INT) AS round", "7L AS series_id")
+    kept = seq.subsample_positions(seq.with_positions(steps), 1, rounds).toPandas()
+    assert (kept.groupby("round").src.nunique() == 120).all()
+    share = kept.src.value_counts().reindex(range(160), fill_value=0) / 600
+    # 80 of the 119 positions 21..139; six standard deviations either way.
+    assert share[20] == 0 and share[21:140].between(80 / 119 - 0.115, 80 / 119 + 0.115).all()
+
+
 def test_trees_do_not_depend_on_input_order_or_partitions(spark):
     rng = np.random.default_rng(3)
     rows = [(0, i, int(x[0] + rng.normal(scale=0.2) > 0.5), i % 5 == 0, x.tolist()) for i, x in enumerate(rng.uniform(size=(400, 5)))]

@@ -159,6 +159,14 @@ def test_round_members_exact_and_reproducible(spark):
     assert len(set(negs)) > 1
 
 
+@pytest.mark.parametrize("size", [0, 1, 37, 100, 200])
+def test_drawn_ids_are_those_of_the_smallest_ranks(spark, size):
+    rows = sampling.expand_rounds(_labels(spark, 30, 70, 3), 3)
+    drawn = sampling.mark_drawn(rows, size, 5, "split", bits=3).filter("drawn").select("round", "series_id")
+    ranked = sampling.rank_in_round(rows, 5, "split").filter(F.col("rank") <= size).select("round", "series_id")
+    assert sorted(drawn.collect()) == sorted(ranked.collect()) and drawn.count() == 3 * min(size, 100)
+
+
 def test_shuffle_positions_form_a_permutation(spark):
     df = sampling.shuffle_rounds(_labels(spark, 30, 70, 3), rounds=3, seed=1).toPandas()
     for _, g in df.groupby("round"):
