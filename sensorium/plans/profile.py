@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorium.operators import correlation
 from sensorium.operators import profile as prof
 from sensorium.operators.features import series_length
 from sensorium.plans.series import clean_both, clean_test, clean_train
@@ -46,3 +47,8 @@ def approx_nonzero_median(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel: missing shares, quantiles and the population stability index of test against training readings."""
     return prof.drift_report(clean_train(spark, base_dir), clean_test(spark, base_dir), CHANNELS)
+
+
+def channel_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of every two channels over the clean training steps, to find channels that repeat another."""
+    return correlation.channel_correlations(clean_train(spark, base_dir), CHANNELS)
