@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sensorium.operators import features, series_runs
+from sensorium.session import cut_lineage
 
 STATS = ["mode", "variance", "first", "last", "nonzero_mean", "nonzero_median", "max", "missing"]
 
@@ -41,6 +43,18 @@ def test_scattered_series_get_the_same_statistics(steps):
     assert {r["series_id"]: (r["length"], *[r[s] for s in STATS]) for r in want} == got
 
 
+def test_only_split_series_are_read_again(spark, tmp_path, monkeypatch, capsys):
+    """Made-up steps of four series in one file, those of series 7 in two places."""
+    ids = [7, 7, 1, 1, 2, 2, 3, 7]
+    pq.write_table(pa.table({"series_id": ids, "t": list(range(8)), "c0": [float(i) for i in range(8)]}), tmp_path / "steps.parquet")
+    stored = []
+    monkeypatch.setattr(features, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    found = features.series_statistics(spark.read.parquet(str(tmp_path / "steps.parquet")), ["last", "max"], ["c0"]).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2, [3.0], [3.0]), (2, 2, [5.0], [5.0]), (3, 1, [6.0], [6.0]), (7, 3, [7.0], [7.0])]
+    stored[2].explain()
+    assert "EqualTo(series_id,7)" in capsys.readouterr().out
+
+
 def test_runs_go_on_over_batches_up_to_a_limit(monkeypatch):
     monkeypatch.setattr(series_runs, "MOST_STEPS", 6)
     ids = [1, 1, 2, 2, 2, 3] + [4] * 9 + [5]
