@@ -159,6 +159,18 @@ def test_round_members_exact_and_reproducible(spark):
     assert len(set(negs)) > 1
 
 
+def test_round_members_work_out_the_labels_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    labels = _labels(spark, 10, 90).mapInArrow(counted, "series_id bigint, label int")
+    assert sampling.round_members(labels, rounds=4).count() == 4 * 22 and seen.value == 100
+
+
 @pytest.mark.parametrize("size", [0, 1, 37, 100, 200])
 def test_drawn_ids_are_those_of_the_smallest_ranks(spark, size):
     rows = sampling.expand_rounds(_labels(spark, 30, 70, 3), 3)
