@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorium.operators import features, series_runs
+from sensorium.plans import series
 from sensorium.session import cut_lineage
+from sensorium.sources import steps as cleaning
 
 STATS = ["mode", "variance", "first", "last", "nonzero_mean", "nonzero_median", "max", "missing"]
 
@@ -61,3 +63,11 @@ def test_runs_go_on_over_batches_up_to_a_limit(monkeypatch):
     batches = pa.table({"series_id": ids, "t": list(range(len(ids)))}).to_batches(max_chunksize=4)
     runs = [part for table, starts in series_runs.whole_runs(iter(batches), ["series_id"]) for part in np.split(table["series_id"].to_numpy(), starts[1:])]
     assert [p.tolist() for p in runs] == [[1, 1], [2, 2, 2], [3], [4] * 6, [4] * 3, [5]]
+
+
+def test_more_rows_are_cleaned_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    raw = spark.range(200).selectExpr("id % 50 series_id", "cast(id div 50 as int) t", "current_timestamp() loaded_at", "double(id) c0")
+    raw.write.parquet(str(tmp_path / "train_steps.parquet"))
+    clean = series.clean_train(spark, str(tmp_path), ["c0"])
+    assert clean.rdd.getNumPartitions() == 20 and clean.count() == 200
